@@ -30,15 +30,18 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes headed CSV files, overwriting. Strings are quoted when needed, NULL is empty.
-
-    Empty strings are written quoted so that they do not read back as NULL.
+    """Writes headed CSV files, overwriting, without an index column. Strings are quoted
+    when needed and keep surrounding spaces; NULL is an empty field, so an empty string
+    reads back as NULL, as with most CSV readers.
     """
     (df.write.mode("overwrite")
        .option("header", True)
        .option("escape", '"')
+       .option("quoteAll", False)
        .option("emptyValue", '""')
        .option("nullValue", "")
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("encoding", "UTF-8")
        .csv(path))
 
