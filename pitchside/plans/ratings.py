@@ -142,8 +142,11 @@ def run_yearly_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rate_and_rank_matches
 
-RATE_AND_RANK_MATCHES_SQL = f"""
-WITH e AS ({elo_sql()}), p AS (SELECT match_id, tournament FROM ({PLAYED_ROWS_SQL})),
+def rate_and_rank_sql(source: str = "match_results") -> str:
+    """Reference SQL of the matches table built from the results in ``source``."""
+    played = PLAYED_ROWS_SQL.replace("FROM match_results", f"FROM {source}")
+    return f"""
+WITH e AS ({elo_sql(source=source)}), p AS (SELECT match_id, tournament FROM ({played})),
 k AS (SELECT e.*, p.tournament, year(date) AS year FROM e JOIN p USING (match_id) WHERE year(date) >= {MIN_YEAR})
 SELECT match_id, pool, date, home_team, away_team, home_score AS home_goals, away_score AS away_goals,
        CAST(row_number() OVER (PARTITION BY pool, year ORDER BY round(home_elo, 9) DESC, date, match_id) AS INTEGER) AS home_fifa_rank,
@@ -153,6 +156,9 @@ FROM k
 """
 
 
+RATE_AND_RANK_MATCHES_SQL = rate_and_rank_sql()
+
+
 def rate_and_rank(results: DataFrame, min_year: int = MIN_YEAR, k: float = ELO_K,
                   start: float = ELO_START) -> DataFrame:
     """The matches table: played rows rated on the full history, cut to ``min_year`` on,
