@@ -257,11 +257,12 @@ def run_rank_gap_outcome_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_gap_outcome_table(training_table_from_results(_results(spark, base_dir)))
 
 
-def fixture_features(fixtures: DataFrame, latest: DataFrame) -> DataFrame:
-    """The five model features of every valid fixture from both teams' latest form.
-    A team with no results gets form 1.5, goal-difference form 0.0 and rank 100; a known
-    team with no previous match gets the training fill (1.0 and 0.0) and its own rank."""
-    f = valid_fixtures(fixtures).select("fixture_id", "pool", "home_team", "away_team")
+def matchup_features(pairs: DataFrame, latest: DataFrame, keys: list[str]) -> DataFrame:
+    """The five model features of each (pool, home_team, away_team) row of ``pairs`` from
+    both teams' latest form, plus home_known and away_known. A team with no results gets
+    form 1.5, goal-difference form 0.0 and rank 100; a known team with no previous match
+    gets the training fill (1.0 and 0.0) and its own rank. The latest-form table has one
+    row per team; adaptive execution broadcasts it when its measured size is small."""
     lf = latest.select("pool", "team", "form_pts_last5", "avg_goal_diff_last5", "team_rank",
                        F.lit(True).alias("known"))
 
@@ -270,7 +271,7 @@ def fixture_features(fixtures: DataFrame, latest: DataFrame) -> DataFrame:
                          *[F.col(c).alias(f"{prefix}_{c}") for c in
                            ["form_pts_last5", "avg_goal_diff_last5", "team_rank", "known"]])
 
-    j = f.join(side("home"), ["pool", "home_team"], "left").join(side("away"), ["pool", "away_team"], "left")
+    j = pairs.join(side("home"), ["pool", "home_team"], "left").join(side("away"), ["pool", "away_team"], "left")
 
     def pick(prefix, value, known_fill, unknown):
         known = F.col(f"{prefix}_known").isNotNull()
@@ -279,7 +280,7 @@ def fixture_features(fixtures: DataFrame, latest: DataFrame) -> DataFrame:
     home_rank = F.when(F.col("home_known").isNotNull(), F.col("home_team_rank")).otherwise(F.lit(UNKNOWN_RANK))
     away_rank = F.when(F.col("away_known").isNotNull(), F.col("away_team_rank")).otherwise(F.lit(UNKNOWN_RANK))
     return j.select(
-        "fixture_id", "pool", "home_team", "away_team",
+        *keys, "pool", "home_team", "away_team",
         (away_rank - home_rank).cast("double").alias("rank_gap"),
         pick("home", "form_pts_last5", TRAIN_FORM_FILL, UNKNOWN_FORM).alias("home_form"),
         pick("away", "form_pts_last5", TRAIN_FORM_FILL, UNKNOWN_FORM).alias("away_form"),
@@ -289,6 +290,12 @@ def fixture_features(fixtures: DataFrame, latest: DataFrame) -> DataFrame:
         F.col("away_known").isNotNull().alias("away_known"))
 
 
+def fixture_features(fixtures: DataFrame, latest: DataFrame) -> DataFrame:
+    """The five model features of every valid fixture from both teams' latest form."""
+    f = valid_fixtures(fixtures).select("fixture_id", "pool", "home_team", "away_team")
+    return matchup_features(f, latest, ["fixture_id"])
+
+
 def run_fixture_features(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = latest_form(form_log_from_results(_results(spark, base_dir)))
     return fixture_features(read_table(spark, base_dir, "fixtures"), latest)
