@@ -474,6 +474,11 @@ def valid_fixtures(fixtures: DataFrame) -> DataFrame:
     return distinct_by_key(fixtures.filter(ok), "fixture_id")
 
 
+def run_valid_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fixtures that can be scored, with all their columns."""
+    return valid_fixtures(read_table(spark, base_dir, "fixtures"))
+
+
 def fixture_elo_probs(fixtures: DataFrame, ratings: DataFrame, start: float = ELO_START) -> DataFrame:
     """Elo-only forecast of each valid fixture from current ratings; unknown teams at ``start``.
 

@@ -140,6 +140,7 @@ CASES = [
     (RT.run_elo_rating_history_monthly, RT.ELO_RATING_HISTORY_MONTHLY_SQL),
     (RT.run_strength_of_schedule, RT.STRENGTH_OF_SCHEDULE_SQL),
     (RT.run_fixture_elo_probs, RT.FIXTURE_ELO_PROBS_SQL),
+    (RT.run_valid_fixtures, RT.VALID_FIXTURES_SQL),
 ]
 
 
