@@ -1,9 +1,10 @@
 """Deduplication and validation of delivered rows.
 
 Every input table may repeat a row; rows sharing their key are full copies, so
-dropping repeats by key is exact. ``dropDuplicates`` on the key is a hash
-aggregate with a map-side partial step, so a key repeated many times collapses
-before the shuffle.
+removing identical rows leaves one row per key. A row ``distinct`` is a hash
+aggregate keyed by the (projected) row with a map-side partial step, so a key
+repeated many times collapses before the shuffle; deduplicating by key alone
+would need a sort-based aggregate to carry the string columns along.
 """
 
 from __future__ import annotations
@@ -17,8 +18,14 @@ PLAYED_COLUMNS = ["match_id", "pool", "date", "home_team", "away_team", "home_sc
 
 
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key value; valid when rows sharing the key are copies."""
-    return df.dropDuplicates([key] if isinstance(key, str) else key)
+    """One row per key value, for tables whose rows sharing a key are copies.
+
+    The key must be among the columns of ``df``."""
+    keys = [key] if isinstance(key, str) else key
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} not selected")
+    return df.distinct()
 
 
 def played_results(results: DataFrame, columns: list[str] | None = None) -> DataFrame:
