@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.scalars import match_points, outcome_label
 from pitchside.operators.cleaning import played_results
+from pitchside.operators.ordered import previous_rows_mean
 from pitchside.operators.topk import top_k_per_group
 from pitchside.plans.ratings import (MIN_YEAR, PLAYED, RATE_AND_RANK_MATCHES_SQL, VALID_FIXTURES_SQL,
                                      rate_and_rank, valid_fixtures)
@@ -65,11 +66,13 @@ def team_match_log(matches: DataFrame) -> DataFrame:
 
 def with_rolling_form(team_log: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
     """Adds mean points and mean goal difference over the team's ``n`` previous rows
-    (both venues, across years); NULL at a team's first row. Both columns share one
-    window specification, so Spark sorts once."""
-    w = Window.partitionBy("pool", "team").orderBy("date", "match_id").rowsBetween(-n, -1)
-    return (team_log.withColumn("form_pts_last5", F.avg("points").over(w))
-            .withColumn("avg_goal_diff_last5", F.avg("goal_diff").over(w)))
+    (both venues, across years, in (date, match_id) order); NULL at a team's first row.
+
+    Equal to a ``rowsBetween(-n, -1)`` window over (pool, team), but computed by an
+    ordered scan over range partitions, so a team with a large share of all rows is
+    spread over many tasks instead of one."""
+    return previous_rows_mean(team_log, ["pool", "team"], ["date", "match_id"],
+                              {"points": "form_pts_last5", "goal_diff": "avg_goal_diff_last5"}, n)
 
 
 def latest_form(form_log: DataFrame) -> DataFrame:

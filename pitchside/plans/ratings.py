@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.scalars import ELO_K, ELO_START, expected_score, match_points
 from pitchside.operators.cleaning import distinct_by_key, played_results
 from pitchside.operators.elo import elo_ratings, final_ratings, rating_columns, team_rating_rows
+from pitchside.operators.ordered import positions_in_group
 from pitchside.operators.topk import top_k_per_group
 from pitchside.plans.results import PLAYED_ROWS_SQL
 from pitchside.session import scratch_dir
@@ -115,15 +116,13 @@ def yearly_ranks(rated: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Rank-like numbers from pre-match ratings: the position of each kept match row in its
     (pool, year) by home rating (rounded to 9 decimals) descending, ties by (date, match_id);
     away ranked separately. Ranks are of match rows, so they may depend on later matches of
-    the same year."""
+    the same year. Positions are computed over range partitions, so a large (pool, year)
+    is not ranked by one task."""
     kept = rated.filter(F.col("date") >= F.make_date(F.lit(min_year), F.lit(1), F.lit(1)))
     kept = kept.withColumn("year", F.year("date"))
-    wh = Window.partitionBy("pool", "year").orderBy(
-        F.desc(F.round("home_elo", 9)), F.asc("date"), F.asc("match_id"))
-    wa = Window.partitionBy("pool", "year").orderBy(
-        F.desc(F.round("away_elo", 9)), F.asc("date"), F.asc("match_id"))
-    return (kept.withColumn("home_rank", F.row_number().over(wh))
-            .withColumn("away_rank", F.row_number().over(wa)))
+    tie = [F.col("date").asc(), F.col("match_id").asc()]
+    ranked = positions_in_group(kept, ["pool", "year"], [F.round("home_elo", 9).desc(), *tie], "home_rank")
+    return positions_in_group(ranked, ["pool", "year"], [F.round("away_elo", 9).desc(), *tie], "away_rank")
 
 
 YEARLY_RANK_SQL = f"""
