@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.scalars import match_points, outcome_label
 from pitchside.operators.cleaning import played_results
-from pitchside.operators.ordered import previous_rows_mean
+from pitchside.operators.ordered import positions_in_group, previous_rows_mean
 from pitchside.operators.topk import top_k_per_group
 from pitchside.plans.ratings import (MIN_YEAR, PLAYED, RATE_AND_RANK_MATCHES_SQL, VALID_FIXTURES_SQL,
                                      rate_and_rank, valid_fixtures)
@@ -370,17 +370,20 @@ FROM teams LEFT JOIN wb USING (pool, team) LEFT JOIN ub USING (pool, team)
 
 def team_streaks(played: DataFrame) -> DataFrame:
     """Each team's longest winning and unbeaten runs over its full history, with the
-    dates of the first and last match of the earliest longest run."""
-    t = team_rows(played)
-    order = ["date", "match_id"]
-    w = Window.partitionBy("pool", "team").orderBy(*order)
-    o = (t.withColumn("rn", F.row_number().over(w))
+    dates of the first and last match of the earliest longest run. Runs are summed with
+    partial aggregation; the best run per team is a ``min_by`` aggregate."""
+    t = (team_rows(played).select("pool", "team", "date", "match_id", "goals_for", "goals_against")
          .withColumn("win", F.col("goals_for") > F.col("goals_against"))
          .withColumn("unbeaten", F.col("goals_for") >= F.col("goals_against")))
-    ww = Window.partitionBy("pool", "team", "win").orderBy(*order)
-    wu = Window.partitionBy("pool", "team", "unbeaten").orderBy(*order)
-    g = (o.withColumn("wg", F.col("rn") - F.row_number().over(ww))
-         .withColumn("ug", F.col("rn") - F.row_number().over(wu)))
+    order = [F.col("date").asc(), F.col("match_id").asc()]
+    # Gaps and islands: a run is a stretch where the position among all matches minus the
+    # position among matches with the same flag is constant. Positions are computed over
+    # range partitions, so a team with very many matches is spread over many tasks.
+    o = positions_in_group(t, ["pool", "team"], order, "rn")
+    o = positions_in_group(o, ["pool", "team", "win"], order, "rn_w")
+    g = (positions_in_group(o, ["pool", "team", "unbeaten"], order, "rn_u")
+         .withColumn("wg", F.col("rn") - F.col("rn_w"))
+         .withColumn("ug", F.col("rn") - F.col("rn_u")))
 
     def best(flag, grp, prefix):
         runs = (g.filter(F.col(flag)).groupBy("pool", "team", grp)
