@@ -200,25 +200,34 @@ def _touched_versions(snapshot: DataFrame, log: DataFrame, batch: DataFrame, bat
 def _group_refresh(spark: SparkSession, snapshot: DataFrame, source: str, out: str, checkpoint: str,
                    groups: list[str], group_of, compute, max_files: int | None) -> None:
     """Runs the final-change stream; after each batch, recomputes ``compute`` on the
-    current results for the groups touched by the batch and replaces them in the log."""
-    changes, table = f"{out}/changes", f"{out}/groups"
-    played = played_results(snapshot)
-    write_groups(compute(played), group_of(played).distinct(), table, -1)
+    current results for the groups touched by the batch and replaces them in the log.
+
+    The snapshot's played rows are first written partitioned by pool, so a batch reads
+    only the files of the pools it touched."""
+    changes, table, by_pool = f"{out}/changes", f"{out}/groups", f"{out}/snapshot"
+    played = played_results(snapshot, RESULT_COLUMNS)
+    played.write.mode("overwrite").partitionBy("pool").parquet(by_pool)
+    snap = spark.read.parquet(by_pool).select(*RESULT_COLUMNS)
+    initial = snap.select(*PLAYED_COLUMNS)
+    write_groups(compute(initial), group_of(initial).distinct(), table, -1)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
         # Continue from the written log, so the refresh plan does not depend on the stream's plan.
         log = read_log(spark, changes, CHANGE_LOG_SCHEMA).filter(F.col(BATCH) <= batch_id)
         this = log.filter(F.col(BATCH) == batch_id).drop(BATCH)
-        touched = group_of(_touched_versions(snapshot, log, this, batch_id)).distinct()
-        current = played_results(current_results(snapshot, log))
+        touched = group_of(_touched_versions(snap, log, this, batch_id)).distinct()
+        pools = [r[0] for r in touched.select("pool").distinct().collect()]
+        if not pools:
+            return
+        in_pools = snap.filter(F.col("pool").isin(pools))
+        current = played_results(merge_feed(in_pools, log.drop(BATCH)).select(*PLAYED_COLUMNS))
         affected = group_of(current, keep=True).join(touched, groups, "left_semi").select(*PLAYED_COLUMNS)
         write_groups(compute(affected), touched, table, batch_id)
 
     run_available(_writer(final_change_stream(spark, source, max_files), checkpoint, "update")
                   .foreachBatch(on_batch))
 
-
 def _season_groups(df: DataFrame, keep: bool = False) -> DataFrame:
     with_season = df.withColumn("season", F.year("date"))
     return with_season if keep else with_season.select("pool", "season")
