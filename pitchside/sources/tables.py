@@ -68,3 +68,10 @@ def read_results_files(spark: SparkSession, path: str, fmt: str, schema: T.Struc
     if fmt == "csv":
         return read_csv(spark, path, schema)
     raise ValueError(f"unknown format {fmt!r}")
+
+
+def scan_table(spark: SparkSession, path: str, view: str, schema: T.StructType | None = None) -> DataFrame:
+    """Registers the Parquet table at ``path`` as the temporary view ``view`` and returns
+    ``SELECT *`` over it, for jobs written in SQL."""
+    read_parquet(spark, path, schema).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT * FROM `{view}`")
