@@ -86,6 +86,30 @@ def run_elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rated.select(*PLAYED, "home_elo", "away_elo")
 
 
+# ---------------------------------------------------------------- elo_rating_changes
+
+ELO_RATING_CHANGES_SQL = f"""
+WITH e AS ({elo_sql()})
+SELECT match_id, pool, date, home_team, away_team, home_score, away_score, home_elo, away_elo,
+       1.0 / (1.0 + pow(10.0, (away_elo - home_elo) / 400.0)) AS home_expected,
+       home_elo_post - home_elo AS home_change, away_elo_post - away_elo AS away_change
+FROM e
+"""
+
+
+def elo_rating_changes(rated: DataFrame) -> DataFrame:
+    """Each played match with both pre-match ratings, the home side's expected score and
+    the rating change of each side (equal and opposite), to explain rating movements."""
+    return rated.select(*PLAYED, "home_elo", "away_elo",
+                        expected_score("home_elo", "away_elo").alias("home_expected"),
+                        (F.col("home_elo_post") - F.col("home_elo")).alias("home_change"),
+                        (F.col("away_elo_post") - F.col("away_elo")).alias("away_change"))
+
+
+def run_elo_rating_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return elo_rating_changes(elo_ratings(_played(spark, base_dir)))
+
+
 # ---------------------------------------------------------------- final_elo_ratings
 
 TEAM_RATING_ROWS_SQL = """

@@ -131,6 +131,7 @@ def test_k_sweep_single_pass_equals_separate_runs(spark):
 CASES = [
     (RT.run_elo_ratings, RT.ELO_RATINGS_SQL),
     (RT.run_final_elo_ratings, RT.FINAL_ELO_RATINGS_SQL),
+    (RT.run_elo_rating_changes, RT.ELO_RATING_CHANGES_SQL),
     (RT.run_yearly_rank, RT.YEARLY_RANK_SQL),
     (RT.run_rate_and_rank_matches, RT.RATE_AND_RANK_MATCHES_SQL),
     (RT.run_biggest_upsets, RT.BIGGEST_UPSETS_SQL),
@@ -147,3 +148,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, duck_odd, job, sql):
     assert_matches_sql(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+def test_rating_changes_are_zero_sum_and_sum_to_final(spark):
+    rows = _history(500, 7, 3, seed=21)
+    df = spark.createDataFrame(rows, SCHEMA)
+    changes = RT.elo_rating_changes(elo_ratings(df, segments=3)).collect()
+    assert all(abs(r.home_change + r.away_change) < 1e-9 for r in changes)
+    totals = {}
+    for r in changes:
+        totals[(r.pool, r.home_team)] = totals.get((r.pool, r.home_team), 1500.0) + r.home_change
+        totals[(r.pool, r.away_team)] = totals.get((r.pool, r.away_team), 1500.0) + r.away_change
+    _, final = sequential_elo(rows)
+    assert totals == pytest.approx(final)
