@@ -97,3 +97,35 @@ def test_forecaster_scores_equal_batch_leaderboard(spark, duck_odd):
     results = read_table(spark, BASE, "match_results")
     out = two_phase(files, lambda land, o, c: S.forecaster_scores(spark, results, land, o, c, max_files=1))
     assert_matches_sql(out, duck_odd, S.STREAM_FORECASTER_SCORES_SQL)
+
+
+def test_live_standings_follow_moved_and_deleted_matches(spark, tmp_path):
+    import datetime as dt
+    from pitchside.sources.schemas import MATCH_RESULTS, RESULT_FEED
+
+    def ts(day):
+        return dt.datetime(2021, 1, day)
+
+    snap = spark.createDataFrame([
+        (1, 0, dt.date(2020, 5, 1), "A", "B", 2, 0, "Cup", None, False, ts(1), None),
+        (2, 0, dt.date(2020, 6, 1), "A", "C", 1, 1, "Cup", None, False, ts(1), None),
+        (3, 1, dt.date(2020, 6, 1), "D", "E", 0, 1, "Cup", None, False, ts(1), None)], MATCH_RESULTS)
+    first = spark.createDataFrame([
+        # Moves match 1 to pool 1 and to the 2021 season.
+        (10, 1, "upsert", 1, dt.date(2021, 2, 1), "A", "B", 2, 0, "Cup", ts(5))], RESULT_FEED)
+    second = spark.createDataFrame([
+        (11, 2, "DELETE", 0, None, None, None, None, None, None, ts(6)),
+        # An older change delivered late must not override change 10.
+        (9, 1, "upsert", 0, dt.date(2020, 5, 1), "A", "B", 0, 3, "Cup", ts(2))], RESULT_FEED)
+    land = tmp_path / "land"
+    first.coalesce(1).write.parquet(str(land / "a"))
+    work = tmp_path / "work"
+
+    def run():
+        return S.live_standings(spark, snap, str(land / "*"), str(work / "out"), str(work / "cp"), max_files=1)
+
+    run()
+    second.coalesce(1).write.parquet(str(land / "b"))
+    got = {(r.pool, r.season, r.team): (r.played, r.points) for r in run().collect()}
+    assert got == {(1, 2021, "A"): (1, 3), (1, 2021, "B"): (1, 0),
+                   (1, 2020, "D"): (1, 0), (1, 2020, "E"): (1, 3)}
