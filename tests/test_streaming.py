@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 from pitchside.operators.cleaning import played_results
 from pitchside.operators.elo import elo_ratings, final_ratings
 from pitchside.operators.feed import RESULT_COLUMNS, merge_feed
-from pitchside.plans import forecasts as FC
-from pitchside.plans.results import league_standings
 from pitchside.sources.tables import read_table
 from pitchside.streaming import feed_streams as S
 from tests.compare import assert_matches_sql, assert_rows_equal, rows_of
