@@ -65,6 +65,9 @@ def _kernel(ks: tuple[float, ...], start: float, starts_bc, mode: str):
     nk = len(ks)
     names = rating_columns(ks)
 
+    if nk == 1:
+        return _single_k_kernel(ks[0], start, starts_bc, mode, names[0])
+
     def run(batches):
         starts = starts_bc.value if starts_bc is not None else {}
         cur = None
@@ -135,6 +138,67 @@ def _kernel(ks: tuple[float, ...], start: float, starts_bc, mode: str):
     return run
 
 
+def _single_k_kernel(k: float, start: float, starts_bc, mode: str, names):
+    """The sequential pass for one K factor, holding one float per team."""
+    def run(batches):
+        starts = starts_bc.value if starts_bc is not None else {}
+        cur = None
+        ratings: dict = {}
+        first_pool = None
+        seg_id = None
+        emit = mode == "rows"
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            segs = pdf["seg"].tolist()
+            pools = pdf["pool"].tolist()
+            homes = pdf["home_team"].tolist()
+            aways = pdf["away_team"].tolist()
+            hs = pdf["home_score"].tolist()
+            as_ = pdf["away_score"].tolist()
+            if emit:
+                pre_h, pre_a, post_h, post_a = [0.0] * n, [0.0] * n, [0.0] * n, [0.0] * n
+            get = ratings.get
+            for i in range(n):
+                if cur is None or segs[i] != cur[0] or pools[i] != cur[1]:
+                    cur = (segs[i], pools[i])
+                    seg_id = segs[i]
+                    if first_pool is None:
+                        first_pool = pools[i]
+                    ratings = {t: v[0] for t, v in starts.get(cur, {}).items()}
+                    get = ratings.get
+                h = homes[i]
+                a = aways[i]
+                x = get(h, start)
+                y = get(a, start)
+                hsc = hs[i]
+                asc = as_[i]
+                actual = 1.0 if hsc > asc else (0.5 if hsc == asc else 0.0)
+                e = 1.0 / (1.0 + 10.0 ** ((y - x) / 400.0))
+                d = k * (actual - e)
+                ratings[h] = x + d
+                ratings[a] = y - d
+                if emit:
+                    pre_h[i] = x
+                    pre_a[i] = y
+                    post_h[i] = x + d
+                    post_a[i] = y - d
+            if emit:
+                out = pdf.drop(columns=["seg"])
+                out[names[0]] = pre_h
+                out[names[1]] = pre_a
+                out[names[2]] = post_h
+                out[names[3]] = post_a
+                yield out
+        if mode == "state" and cur is not None:
+            rows = [(seg_id, "first", first_pool, None, None)]
+            rows += [(seg_id, "last", cur[1], t, [v]) for t, v in ratings.items()]
+            yield pd.DataFrame(rows, columns=["seg", "kind", "pool", "team", "ratings"])
+
+    return run
+
+
 def _chain(state_rows, segments: int) -> dict:
     """Start state of each segment: the end state of the previous non-empty segment
     when it ends with the pool this segment starts with."""
