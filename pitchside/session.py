@@ -34,20 +34,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir``. A local session without it gets a new
-    temporary folder; a cluster session without it is an error, because a
-    machine-local folder is not visible to other executors.
+    Uses ``spark.checkpoint.dir``. A local session without it gets one new temporary
+    folder for the lifetime of the application; a cluster session without it is an
+    error, because a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="pitchside-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

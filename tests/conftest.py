@@ -1,10 +1,9 @@
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from pitchside.session import build_session
+from pitchside.session import build_session, checkpoint_root
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLES = ["match_results", "result_feed", "fixtures", "brackets", "match_forecasts"]
@@ -18,10 +17,7 @@ def data_dir(name: str) -> str:
 def spark():
     extra = {"spark.sql.shuffle.partitions": "8"}
     session = build_session("local[4]", 8, app="pitchside-tests", extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="pitchside-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    checkpoint_root(session)
     yield session
 
 
