@@ -25,7 +25,7 @@ LEADERBOARD_SCHEMA = T.StructType([
     T.StructField("win_title_pct", T.DoubleType()),
 ])
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating the expected results
 
 BRACKET_VALIDATION_SQL = """
 WITH b AS (SELECT DISTINCT * FROM brackets),

@@ -114,7 +114,7 @@ def _results(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "match_results")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating the expected results
 
 TEAM_MATCH_LOG_SQL = f"""
 WITH m AS ({RATE_AND_RANK_MATCHES_SQL}),

@@ -57,7 +57,7 @@ def _counted(spark: SparkSession, base_dir: str) -> DataFrame:
     return counted_forecasts(*_inputs(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating the expected results
 
 COUNTED_SQL = f"""
 WITH played AS ({PLAYED_ROWS_SQL}),

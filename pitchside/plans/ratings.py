@@ -30,7 +30,7 @@ PLAYED = ["match_id", "pool", "date", "home_team", "away_team", "home_score", "a
 
 
 def elo_sql(k: float = ELO_K, source: str = "match_results") -> str:
-    """Reference Elo in DuckDB: a recursive walk per pool over a list of team ratings."""
+    """Elo in DuckDB, for checking: a recursive walk per pool over a list of team ratings."""
     played = PLAYED_ROWS_SQL.replace("FROM match_results", f"FROM {source}")
     return f"""
 WITH RECURSIVE played AS ({played}),
@@ -166,7 +166,7 @@ def run_yearly_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rate_and_rank_matches
 
 def rate_and_rank_sql(source: str = "match_results") -> str:
-    """Reference SQL of the matches table built from the results in ``source``."""
+    """DuckDB SQL of the matches table built from the results in ``source``."""
     played = PLAYED_ROWS_SQL.replace("FROM match_results", f"FROM {source}")
     return f"""
 WITH e AS ({elo_sql(source=source)}), p AS (SELECT match_id, tournament FROM ({played})),

@@ -16,7 +16,7 @@ from pitchside.functions.scalars import match_points
 from pitchside.operators.cleaning import played_results
 from pitchside.sources.tables import read_table
 
-# Played rows of match_results in DuckDB, shared by the reference SQL below.
+# Played rows of match_results in DuckDB, shared by the DuckDB SQL below.
 PLAYED_ROWS_SQL = """
 SELECT DISTINCT match_id, pool, date, home_team, away_team, home_score, away_score,
        tournament, neutral

@@ -34,7 +34,7 @@ from pitchside.sources.tables import read_table
 from pitchside.streaming.logs import (BATCH, latest_groups, latest_rows, read_log, run_available, write_batch,
                                       write_groups)
 
-# Reference SQL of the final state each stream reaches after the whole input.
+# DuckDB SQL of the final state each stream reaches after the whole input.
 STREAM_DEDUP_FEED_SQL = "SELECT DISTINCT * FROM result_feed"
 
 STREAM_FEED_VOLUME_HOURLY_SQL = """

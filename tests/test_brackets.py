@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, duck_odd, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, duck_odd, job, sql):
     assert_matches_sql(job(spark, data_dir("odd")), duck_odd, sql)
 
 
