@@ -229,11 +229,23 @@ def _rows_schema(df: DataFrame, ks) -> T.StructType:
     return T.StructType(fields)
 
 
+def _ordered_segments(df: DataFrame, segments: int) -> DataFrame:
+    """Rows range-partitioned into ``segments`` ordered segments, tagged and checkpointed."""
+    cols = [c for c in df.columns if c != "seg"]
+    ordered = (df.select(*cols).repartitionByRange(segments, *ORDER)
+               .sortWithinPartitions(*ORDER)
+               .withColumn("seg", F.spark_partition_id()))
+    return ordered.checkpoint(eager=True)
+
+
 def elo_ratings(played: DataFrame, k: float | Sequence[float] = ELO_K, start: float = ELO_START,
-                segments: int | None = None, state_limit: int = 2_000_000) -> DataFrame:
+                segments: int | None = None, state_limit: int = 2_000_000,
+                rows_per_segment: int = 50_000) -> DataFrame:
     """Pre- and post-match Elo ratings of both sides of every played match.
 
-    ``played`` holds one row per played match with at least pool, date, match_id,
+    Unless ``segments`` is given, the number of segments is the session's shuffle
+    partition count, reduced for small inputs so that segments hold at least
+    ``rows_per_segment`` rows. ``played`` holds one row per played match with at least pool, date, match_id,
     home_team, away_team, home_score and away_score; other columns pass through.
     Ratings run per pool in (date, match_id) order; each team starts at ``start``,
     the home side gains ``k * (actual - expected)`` and the away side loses it.
@@ -244,13 +256,18 @@ def elo_ratings(played: DataFrame, k: float | Sequence[float] = ELO_K, start: fl
     missing = [c for c in NEEDED if c not in played.columns]
     if missing:
         raise ValueError(f"missing columns {missing}")
-    if segments is None:
+    adaptive = segments is None
+    if adaptive:
         segments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     segments = max(1, segments)
-    ordered = (played.repartitionByRange(segments, *ORDER)
-               .sortWithinPartitions(*ORDER)
-               .withColumn("seg", F.spark_partition_id()))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = _ordered_segments(played, segments)
+    if adaptive:
+        # Very short segments carry ratings that take many rounds to settle; small inputs
+        # are therefore cut into fewer segments of at least ``rows_per_segment`` rows.
+        wanted = max(1, min(segments, -(-ordered.count() // rows_per_segment)))
+        if wanted < segments:
+            segments = wanted
+            ordered = _ordered_segments(ordered, segments)
     schema = _rows_schema(ordered, ks)
     sc = spark.sparkContext
 
