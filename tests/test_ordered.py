@@ -26,7 +26,7 @@ def test_positions_equal_row_number(spark, parts):
     assert {(r.match_id, r.pos) for r in got.collect()} == {(r.match_id, r.pos) for r in want.collect()}
 
 
-@pytest.mark.parametrize("parts", [1, 9, 40])
+@pytest.mark.parametrize("parts", [1, 9, 40, 900])
 def test_previous_rows_mean_equals_window(spark, parts):
     df = hot_group_rows(spark, seed=parts)
     got = previous_rows_mean(df, ["pool", "team"], ["day", "match_id"], {"v": "m"}, 5, partitions=parts)
