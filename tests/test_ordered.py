@@ -17,7 +17,7 @@ def hot_group_rows(spark, n=3000, seed=3):
     return spark.createDataFrame(rows, "pool int, team string, day int, match_id long, v int")
 
 
-@pytest.mark.parametrize("parts", [1, 7, 23])
+@pytest.mark.parametrize("parts", [1, 7, 23, 900])
 def test_positions_equal_row_number(spark, parts):
     df = hot_group_rows(spark)
     order = [F.col("day").desc(), F.col("match_id").asc()]
