@@ -107,8 +107,9 @@ def exact_duplicates(documents: DataFrame, *, id_col: str = "doc_id", text_col:
               .groupBy(text.alias("text")).agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
               .select(F.sha2("text", 256).alias("text_sha256"), "group_size"))
     groups = materialise(groups, "duplicate-groups")
-    first = (hashed.join(groups, "text_sha256").groupBy("text_sha256", "group_size")
-             .agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row")).alias("first")))
+    first = (hashed.groupBy("text_sha256")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row")).alias("first"))
+             .join(groups, "text_sha256"))
     alone = F.isnull("first")
     return hashed.join(first, "text_sha256", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),

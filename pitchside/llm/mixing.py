@@ -22,9 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.sharding import PIECE_ROWS, row_hash
+from pitchside.llm.sharding import row_hash
 from pitchside.llm.storage import materialise
 
+#: Rows of all sources that share a piece, about.
+PIECE_ROWS = 16_384
+
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Rows that a source partition or a piece holds at least, if there are so many.
-PIECE_ROWS = 16_384
+PIECE_ROWS = 2048
 
 
 def row_hash(df: DataFrame, seed: int, salt: int) -> Column:
@@ -62,7 +62,7 @@ def communication_matrix(sources: list[int], targets: list[int], seed: int) -> l
     return matrix
 
 
-def shard_documents(documents: DataFrame, shards: int, seed: int = 0, pieces: int = 2048) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int, seed: int = 0, pieces: int = 1024) -> DataFrame:
     """Adds ``shard`` (from 0) and ``slot``, the row's gapless position in its shard."""
     rows = documents.select(F.struct("*").alias("row"), *(row_hash(documents, seed, k).alias(f"h{k}") for k in range(3)))
     total = documents.count()
