@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import decontamination, exact_dedup, mixing, sharding, simhash, token_files, warc
+from pitchside.llm import decontamination, exact_dedup, mixing, passages, sharding, simhash, token_files, toxicity, warc, wrappers
 from pitchside.llm.storage import materialise
 
 SHARDS = 24
@@ -21,11 +21,33 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def run_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page, found with wrappers inferred for each host."""
+    return wrappers.main_texts(read(spark, base_dir, "pages"))
+
+
 def run_simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint over four-word shingles and its near-duplicate component."""
     return simhash.simhash_components(read(spark, base_dir, "documents"), words=4, distance=4)
 
 
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training, to measure the classifier."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.Model:
+    """The classifier, from the labels that are not held out."""
+    return toxicity.train(read(spark, base_dir, "documents"), read(spark, base_dir, "labels").where(~held_out(F.col("doc_id"))))
+
+
+def run_toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity score, with 0.7 as the least score of a toxic one."""
+    scored = toxicity.score_documents(read(spark, base_dir, "documents"), toxicity_model(spark, base_dir))
+    return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def run_page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes all pages to WARC archives and lists the records that are read back."""
     records = warc.read_archives(warc.write_archives(read(spark, base_dir, "pages")), payloads=False)
@@ -48,6 +70,11 @@ def run_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read(spark, base_dir, "documents"))
 
 
+def run_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the bytes of 100-byte strings that start earlier in the corpus."""
+    return passages.repeated_passages(read(spark, base_dir, "documents"), length=100)
+
+
 def run_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and the training positions of its copies, in training order."""
     sizes = materialise(read(spark, base_dir, "documents").select(
