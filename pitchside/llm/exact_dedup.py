@@ -42,9 +42,11 @@ def golomb_encode(values: np.ndarray) -> bytes:
     width = max(0, int(np.log2(gaps.mean() + 1))) if len(gaps) else 0
     unary = np.zeros(int((gaps >> width).sum()) + len(gaps), np.uint8)
     unary[np.cumsum((gaps >> width) + 1) - 1] = 1
-    rest = (gaps[:, None] >> np.arange(width)) & 1
+    rest = np.empty((len(gaps), width), np.uint8)
+    for bit in range(width):
+        rest[:, bit] = gaps >> bit & 1
     return (np.array([len(gaps), width, len(unary)], "<i8").tobytes()
-            + np.packbits(unary).tobytes() + np.packbits(rest.astype(np.uint8)).tobytes())
+            + np.packbits(unary).tobytes() + np.packbits(rest).tobytes())
 
 
 def golomb_decode(coded: bytes) -> np.ndarray:
@@ -52,8 +54,11 @@ def golomb_decode(coded: bytes) -> np.ndarray:
     bits = np.frombuffer(coded, np.uint8, offset=24)
     split = -(-unary // 8)
     quotients = np.diff(np.flatnonzero(np.unpackbits(bits[:split], count=unary)), prepend=-1) - 1
-    rest = np.unpackbits(bits[split:], count=count * width).reshape(count, width).astype(np.int64)
-    return np.cumsum((quotients << width) + (rest << np.arange(width)).sum(axis=1))
+    gaps = quotients << width
+    rest = np.unpackbits(bits[split:], count=count * width).reshape(count, width)
+    for bit in range(width):
+        gaps |= rest[:, bit].astype(np.int64) << bit
+    return np.cumsum(gaps)
 
 
 def _send(owners: int):

@@ -12,7 +12,8 @@ strings have equal anchors, so a string can only repeat if its anchor does.
 2. Each file cuts out the *stretches* of text whose anchors are repeated. Of equal stretches in one file
    only the first is sent on; the others are repeated as a whole. So a passage that a third of
    all documents share reaches a shard once per file.
-3. A shard's stretches are sorted by induced sorting. Suffixes that are neighbours in the array and
+3. A shard again sets equal stretches aside. If different ones share an anchor, their suffixes are sorted by
+   induced sorting. Suffixes that are neighbours in the array and
    share ``length`` bytes are equal strings; all but the earliest are repeated.
 4. The repeated spans return to the file of their document, which reports what is left.
 
@@ -41,9 +42,9 @@ GRAM = 32
 #: Bytes of documents whose anchors are found together; positions must fit into 24 bits.
 BATCH = 1 << 20
 #: Bytes of stretches that a shard sorts together, about.
-SORTED = 4 << 20
+SORTED = 2 << 20
 #: Bytes of text for each owner of fingerprints, about.
-OWNED = 150_000_000
+OWNED = 40_000_000
 
 SPANS = "part int, doc int, begin long, end long"
 
@@ -174,27 +175,36 @@ def repeated_starts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 
 def _sort_shards(length: int):
     def run(batches):
+        def whole(copies):
+            return pd.DataFrame({"part": copies["part"], "doc": copies["doc"], "begin": copies["start"],
+                                 "end": copies["start"] + copies["n"] + (length - 1)})
+
         def found(rows):
-            return repeated_starts(rows.sort_values(["doc_id", "part", "doc", "start"], na_position="first"), length)
+            rows = rows.sort_values(["doc_id", "part", "doc", "start"], na_position="first")
+            copies = rows.duplicated("stretch")
+            yield whole(rows[copies])
+            rows = rows[~copies]
+            # Strings of one stretch have their one anchor at different places, so they differ.
+            rows = rows[rows.duplicated("gram", keep=False)]
+            if len(rows):
+                yield repeated_starts(rows, length)
 
         held, size = [], 0
         for rows in batches:  # sorted by anchor; the last one may go on in the next batch
-            whole = rows["stretch"].isna()
-            copies = rows[whole]
-            yield pd.DataFrame({"part": copies["part"], "doc": copies["doc"], "begin": copies["start"],
-                                "end": copies["start"] + copies["n"] + (length - 1)})
-            held.append(rows[~whole])
+            copies = rows["stretch"].isna()
+            yield whole(rows[copies])
+            held.append(rows[~copies])
             size += int(held[-1]["stretch"].str.len().sum())
             if size >= SORTED:
                 rows = pd.concat(held, ignore_index=True)
                 cut = int(np.searchsorted(rows["gram"].to_numpy(), rows["gram"].iloc[-1]))
                 if cut:
-                    yield found(rows[:cut])
+                    yield from found(rows[:cut])
                 held = [rows[cut:]]
                 size = int(held[0]["stretch"].str.len().sum())
         rows = pd.concat(held, ignore_index=True) if held else []
         if len(rows):
-            yield found(rows)
+            yield from found(rows)
     return run
 
 

@@ -53,21 +53,30 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, ends: np.n
     return array
 
 
+def _by_name(places: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Sorts ``places`` by their names, 16 bits at a time; equal names keep their order."""
+    for shift in range(0, max(1, int(names.max(initial=0)).bit_length()), 16):
+        places = places[np.argsort((names[places] >> shift).astype(np.uint16), kind="stable")]
+    return places
+
+
 def _ranks(names: np.ndarray, depth: int) -> np.ndarray:
     """The order of the suffixes of ``names``, by at least ``depth`` names: pairs of names are named
-    again, then pairs of these, until all differ."""
-    known = 1
-    while True:
-        order = np.argsort(names, kind="stable")
-        if known >= depth or (np.diff(names[order]) != 0).all():
-            return order
-        after = np.zeros_like(names)
-        after[:-known] = names[known:] + 1
-        key = names * (int(names.max()) + 2) + after
-        order = np.argsort(key, kind="stable")
+    again, then pairs of these, until all differ or no name tells more than before."""
+    n, known, different = len(names), 1, int(names.max()) + 1
+    order = _by_name(np.arange(n), names)
+    while known < depth and different < n:
+        # In the order of their second halves: those without one, then the places before each known one.
+        order = _by_name(np.concatenate([np.arange(max(0, n - known), n), order[order >= known] - known]), names)
+        second = np.append(names, np.full(known, -1))[order + known]
+        first = names[order]
+        new = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))
         names = np.empty_like(names)
-        names[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
-        known *= 2
+        names[order] = np.cumsum(new) - 1
+        before, different, known = different, int(new.sum()), 2 * known
+        if different == before:
+            break
+    return order
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -97,8 +106,8 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
             live = live[length[a[live]] > step]
         names = np.empty(len(leftmost), np.int64)
         names[order] = np.concatenate([[0], np.cumsum(~same)])
-        # Every substring but the last covers at least one byte more than it shares.
-        array = _induce(text, smaller, leftmost[_ranks(names, depth)], ends)
+        # Leftmost-smaller suffixes begin at least two bytes apart.
+        array = _induce(text, smaller, leftmost[_ranks(names, depth // 2 + 1)], ends)
     return array[1:]
 
 

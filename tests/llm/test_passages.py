@@ -23,7 +23,7 @@ def brute(rows, length):
     return out
 
 
-@pytest.mark.parametrize("length, sorted_bytes", [(100, 4 << 20), (40, 3000), (33, 1)])
+@pytest.mark.parametrize("length, sorted_bytes", [(100, 2 << 20), (40, 3000), (33, 1)])
 def test_equals_direct_search(spark, monkeypatch, length, sorted_bytes):
     monkeypatch.setattr(passages, "SORTED", sorted_bytes)
     monkeypatch.setattr(passages, "BATCH", 2000)
