@@ -19,8 +19,10 @@ id stay next to each other, ordered by text.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -46,25 +48,36 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer, self.by_word = Tokenizer.from_str(tokenizer_json), by_word
         self.known: dict[bytes, bytes] = {}
-        split = self.tokenizer.pre_tokenizer
-        # If letters pass through unchanged, a plain word can go to the vocabulary's model at once.
-        self.direct = split is not None and split.pre_tokenize_str("plain") == [("plain", (0, 5))]
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > WORDS:
-            self.known = {}
         # A comma or full stop after a letter is a token of its own.
         stems = {w[:-1] if w[-1:] in b".," and w[-2:-1].isalpha() else w for w in words} | {b".", b","}
-        stems -= self.known.keys()
-        plain = [w for w in stems if self.direct and w.isalpha() and w.islower()]
-        model = self.tokenizer.model
-        for w in plain:
-            self.known[w] = np.array([t.id for t in model.tokenize(w.decode())], "<u4").tobytes()
-        other = list(stems.difference(plain))
-        for w, e in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
+        stems = [w for w in stems if w not in self.known]
+        special = [w for w in stems if b"<|" in w]
+        plain = [w for w in stems if b"<|" not in w]
+        found = self.tokens_of(plain) if plain else []
+        if len(found) != len(plain):  # a word of nothing but dropped characters
+            special, plain, found = stems, [], []
+        self.known.update(zip(plain, found))
+        for w, e in zip(special, self.tokenizer.encode_batch([w.decode() for w in special], add_special_tokens=False)):
             self.known[w] = np.array(e.ids, "<u4").tobytes()
-        for w in words - self.known.keys():
-            self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
+        for w in words:
+            if w not in self.known:
+                self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
+
+    def tokens_of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, from one pass of the tokenizer's first steps over all of them."""
+        tokenize, text = self.tokenizer.model.tokenize, b" ".join(words).decode()
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        ids, sizes, last = [], [], -1
+        for piece, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            if start != last:
+                sizes.append(len(ids))
+            last = end
+            ids += [t.id for t in tokenize(piece)]
+        data, cuts = np.array(ids, "<u4").tobytes(), [4 * n for n in (*sizes, len(ids))]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         if not self.by_word:
@@ -74,13 +87,26 @@ class Encoder:
         for first in range(0, len(texts), 500):
             # Lower case is what the vocabulary sees; texts with special tokens keep theirs.
             parts = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts[first:first + 500]]
-            new = set().union(*parts)
-            if not new <= self.known.keys():
-                self.learn(new if len(self.known) + len(new) > WORDS else new - self.known.keys())
+            words = set().union(*parts)
+            new = {w for w in words if w not in self.known}
+            if len(self.known) + len(new) > WORDS:
+                self.known.clear()
+                new = words
+            if new:
+                self.learn(new)
             for words in parts:
                 yield b"".join(map(self.known.__getitem__, words))
 
 
+def worker_encoder(tokenizer_json: str, by_word: bool) -> Encoder:
+    """This Python process's encoder, which keeps the words it knows from one task to the next."""
+    kept = sys.modules.setdefault("pitchside-encoders", ModuleType("pitchside-encoders")).__dict__
+    key = f"{hash(tokenizer_json)}-{by_word}"
+    if key not in kept:
+        kept[key] = Encoder(tokenizer_json, by_word)
+    return kept[key]
+
+
 class PlaneWriter:
     """Writes ids to ``out``; :meth:`close` adds the index."""
 
@@ -162,7 +188,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, fo
         fs.create_dir(root, recursive=True)
         name, ids, part = unique_name("ids", ".planes"), [], None
         with fs.open_output_stream(f"{root}/{name}", compression=None) as out:
-            writer, encoder = PlaneWriter(out), Encoder(tokenizer_json, by_word)
+            writer, encoder = PlaneWriter(out), worker_encoder(tokenizer_json, by_word)
             end = np.array([end_id], "<u4").tobytes()
             for batch in batches:
                 for tokens in encoder.encode(batch.column("text").to_pylist()):
