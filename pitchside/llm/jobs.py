@@ -81,7 +81,7 @@ def run_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "document-sizes")
     plan = mixing.plan_mix(sizes, F.col("size"))
     return plan.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"),
-                       "positions").orderBy(F.col("positions")[0].asc_nulls_last())
+                       "positions").orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
 
 
 def run_token_files(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
