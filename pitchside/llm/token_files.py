@@ -84,9 +84,9 @@ class Encoder:
             for text in texts:
                 yield np.array(self.tokenizer.encode((text or b"").decode(), add_special_tokens=False).ids, "<u4").tobytes()
             return
-        for first in range(0, len(texts), 500):
+        for first in range(0, len(texts), 2000):
             # Lower case is what the vocabulary sees; texts with special tokens keep theirs.
-            parts = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts[first:first + 500]]
+            parts = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts[first:first + 2000]]
             words = set().union(*parts)
             new = {w for w in words if w not in self.known}
             if len(self.known) + len(new) > WORDS:
