@@ -40,9 +40,9 @@ from pitchside.session import scratch_dir
 
 GRAM = 32
 #: Bytes of documents whose anchors are found together; positions must fit into 24 bits.
-BATCH = 1 << 20
+BATCH = 1 << 19
 #: Bytes of stretches that a shard sorts together, about.
-SORTED = 2 << 20
+SORTED = 1 << 20
 #: Bytes of text for each owner of fingerprints, about.
 OWNED = 40_000_000
 
