@@ -10,9 +10,8 @@ segment). The carried states are refined until they no longer change:
 
 * round 0 starts every segment from an empty state (all teams at ``start``);
 * each round recomputes every segment's end state from its current start;
-* a segment whose predecessor is exact becomes exact, so at most one round
-  per segment is needed. In practice one extra round suffices, because an
-  error in a start rating is averaged away by the pool's later matches.
+* a segment whose predecessor is exact becomes exact, so a pool needs as many
+  rounds as it spans segments.
 
 When the start states equal the end states of the previous round the result
 is the same, bit for bit, as one sequential pass. The state exchanged per

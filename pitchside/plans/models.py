@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,12 +103,17 @@ def train_and_evaluate(split: DataFrame, model_path: str) -> tuple[PipelineModel
 
 
 def trained_model(spark: SparkSession, training: DataFrame) -> PipelineModel:
-    """The saved model of ``training`` if there is one, else a newly fitted and saved one."""
+    """The saved model of ``training`` if there is one, else a newly fitted and saved one.
+    A model that is there but can't be read is an error."""
     path = model_path_for(spark, training)
     try:
-        return load_model(path)
-    except Exception:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         log.info("no saved model at %s; training", path)
+    else:
+        return load_model(path)
     model, _ = train_and_evaluate(split_training(training), path)
     return model
 

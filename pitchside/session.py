@@ -40,12 +40,12 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir``. A local session without it gets one new temporary
+    Uses ``spark.checkpoint.dir``, or else the folder given to ``setCheckpointDir``. A local session without it gets one new temporary
     folder for the lifetime of the application; a cluster session without it is an
     error, because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.sources.schemas import TABLES
@@ -29,17 +30,28 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+#: What stands for NULL in CSV files. A string that looks like it gets one more backslash.
+CSV_NULL = "\\N"
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def _each_string(df: DataFrame, change) -> DataFrame:
+    return df.select(*(change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else f.name
+                       for f in df.schema))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes headed CSV files, overwriting, without an index column. Strings are quoted
-    when needed and keep surrounding spaces; NULL is an empty field, so an empty string
-    reads back as NULL, as with most CSV readers.
+    """Writes headed CSV files, overwriting, without an index column. :func:`read_csv` gives
+    the same values back: NULL and the empty string stay apart, strings keep surrounding
+    spaces, and timestamps keep their microseconds.
     """
-    (df.write.mode("overwrite")
+    escaped = _each_string(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+    (escaped.write.mode("overwrite")
        .option("header", True)
        .option("escape", '"')
-       .option("quoteAll", False)
        .option("emptyValue", '""')
-       .option("nullValue", "")
+       .option("nullValue", CSV_NULL)
+       .option("timestampFormat", CSV_TIMESTAMP)
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .option("encoding", "UTF-8")
@@ -47,18 +59,22 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads headed CSV files written by :func:`write_csv` with a declared schema."""
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .option("nullValue", "")
-            .option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True)
-            .option("encoding", "UTF-8")
-            .csv(path))
+    """Reads headed CSV files written by :func:`write_csv` with a declared schema. A header
+    that differs from the schema is an error."""
+    df = (spark.read.schema(schema)
+          .option("header", True)
+          .option("enforceSchema", False)
+          .option("escape", '"')
+          .option("mode", "FAILFAST")
+          .option("nullValue", CSV_NULL)
+          .option("emptyValue", "")
+          .option("timestampFormat", CSV_TIMESTAMP)
+          .option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False)
+          .option("multiLine", True)
+          .option("encoding", "UTF-8")
+          .csv(path))
+    return _each_string(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 1 << 30)).otherwise(c))
 
 
 def read_results_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:

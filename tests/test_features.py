@@ -103,9 +103,7 @@ def test_csv_round_trip_keeps_awkward_strings(spark, tmp_path):
     df = spark.createDataFrame(rows, MATCHES)
     back = FT.export_matches_csv(df, str(tmp_path / "out"))
     assert [r.match_id for r in back.collect()] == [1, 2, 3]
-    # An empty string is written as an empty field and so reads back as NULL.
-    want = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert_rows_equal(rows_of(back, MATCHES.fieldNames()), want, tol=0)
+    assert_rows_equal(rows_of(back, MATCHES.fieldNames()), rows, tol=0)
 
 
 CASES = [

@@ -25,17 +25,17 @@ def test_class_test_counts_total_and_bounds():
     assert all(abs(got[c] - 0.2 * counts[c]) <= 1 for c in counts)
 
 
-@pytest.mark.parametrize("accuracy", [1_000_000, 200])
-def test_exact_split_counts_repeatable_and_partition_free(spark, accuracy):
+@pytest.mark.parametrize("buckets", [1 << 14, 4])
+def test_exact_split_counts_repeatable_and_partition_free(spark, buckets):
     df = labelled(spark, 5003)
-    a = stratified_split(df, accuracy=accuracy)
+    a = stratified_split(df, buckets=buckets)
     counts = {r.result: r["count"] for r in df.groupBy("result").count().collect()}
     test = {r.result: r["count"] for r in a.filter("split = 'test'").groupBy("result").count().collect()}
     assert sum(test.values()) == math.ceil(0.2 * 5003)
     assert all(abs(test[c] - 0.2 * counts[c]) <= 1 for c in counts)
-    b = stratified_split(labelled(spark, 5003, parts=7), accuracy=accuracy)
+    b = stratified_split(labelled(spark, 5003, parts=7), buckets=buckets)
     assert {(r.match_id, r.split) for r in a.collect()} == {(r.match_id, r.split) for r in b.collect()}
-    other = stratified_split(df, seed=7, accuracy=accuracy)
+    other = stratified_split(df, seed=7, buckets=buckets)
     assert {(r.match_id, r.split) for r in other.collect()} != {(r.match_id, r.split) for r in a.collect()}
 
 
@@ -48,6 +48,12 @@ def test_approx_split_shares_and_partition_free(spark):
     assert {(r.match_id, r.split) for r in a.collect()} == {(r.match_id, r.split) for r in b.collect()}
 
 
+def test_approx_split_meets_small_classes(spark):
+    df = spark.range(300 * 60).selectExpr("id match_id", "cast(id % 300 as int) result")
+    tests = approx_stratified_split(df).groupBy("result").agg(F.count(F.when(F.col("split") == "test", 1)).alias("n")).collect()
+    assert len(tests) == 300 and all(abs(r.n - 12) <= 1 for r in tests)
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     # Held-out quality needs a training set of realistic size; the smallest tables give
