@@ -22,6 +22,7 @@ from __future__ import annotations
 import sys
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, chain
 from types import ModuleType
 
 import numpy as np
@@ -37,11 +38,19 @@ MAGIC = b"IDPLANES"
 WORDS = 1_500_000
 
 
+def packed(ids: list[list[int]]) -> list[bytes]:
+    """Each list as little-endian 32-bit integers."""
+    data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+    cuts = [0, *accumulate(4 * len(x) for x in ids)]
+    return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 class Encoder:
     """Texts to the little-endian bytes of their 32-bit token ids.
 
     With ``by_word``, ids are remembered for each word between ASCII white space. This gives the same
-    ids only for vocabularies that drop white space and never join what it separates.
+    ids only for vocabularies that lower-case, drop white space, never join what it separates and never
+    split before merging where only letters meet.
     """
 
     def __init__(self, tokenizer_json: str, by_word: bool):
@@ -51,33 +60,36 @@ class Encoder:
 
     def learn(self, words: set[bytes]) -> None:
         # A comma or full stop after a letter is a token of its own.
-        stems = {w[:-1] if w[-1:] in b".," and w[-2:-1].isalpha() else w for w in words} | {b".", b","}
-        stems = [w for w in stems if w not in self.known]
-        special = [w for w in stems if b"<|" in w]
-        plain = [w for w in stems if b"<|" not in w]
+        ended = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha()]
+        stems = words.difference(ended).union([w[:-1] for w in ended], (b".", b","))
+        # Lower-case ASCII letters pass the tokenizer's first steps unchanged, as one piece.
+        letters, special, plain = [], [], []
+        for w in stems:
+            if w not in self.known:
+                (letters if w.isalpha() and w.islower() else special if b"<|" in w else plain).append(w)
+        tokenize = self.tokenizer.model.tokenize
+        self.known.update(zip(letters, packed([[t.id for t in tokenize(w.decode())] for w in letters])))
         found = self.tokens_of(plain) if plain else []
         if len(found) != len(plain):  # a word of nothing but dropped characters
-            special, plain, found = stems, [], []
+            special, plain, found = special + plain, [], []
         self.known.update(zip(plain, found))
         for w, e in zip(special, self.tokenizer.encode_batch([w.decode() for w in special], add_special_tokens=False)):
             self.known[w] = np.array(e.ids, "<u4").tobytes()
-        for w in words:
-            if w not in self.known:
-                self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
+        for w in ended:
+            self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
 
     def tokens_of(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, from one pass of the tokenizer's first steps over all of them."""
         tokenize, text = self.tokenizer.model.tokenize, b" ".join(words).decode()
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
-        ids, sizes, last = [], [], -1
+        ids, last = [], -1
         for piece, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
             if start != last:
-                sizes.append(len(ids))
+                ids.append([])
             last = end
-            ids += [t.id for t in tokenize(piece)]
-        data, cuts = np.array(ids, "<u4").tobytes(), [4 * n for n in (*sizes, len(ids))]
-        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+            ids[-1] += [t.id for t in tokenize(piece)]
+        return packed(ids)
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         if not self.by_word:
@@ -110,7 +122,7 @@ def worker_encoder(tokenizer_json: str, by_word: bool) -> Encoder:
 class PlaneWriter:
     """Writes ids to ``out``; :meth:`close` adds the index."""
 
-    def __init__(self, out, level: int = 3):
+    def __init__(self, out, level: int = 1):
         import zstandard
         self.out, self.pack = out, zstandard.ZstdCompressor(level=level).compress
         self.held, self.size = [], 0
