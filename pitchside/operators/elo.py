@@ -4,20 +4,19 @@ Each match reads both teams' current ratings, so ratings within a pool are a
 sequential recurrence: no window or grouping by team can express it. A single
 pool may hold a large share of all rows, so a pool is not given to one task.
 Instead the played rows are range-partitioned by (pool, date, match_id) into
-ordered segments; segments are processed in parallel, each starting from a
-carried state (the ratings of its first pool at the end of the previous
-segment). The carried states are refined until they no longer change:
+ordered segments that are processed in parallel, each starting from the ratings
+carried over from the previous one.
 
-* round 0 starts every segment from an empty state (all teams at ``start``);
-* each round recomputes every segment's end state from its current start;
-* a segment whose predecessor is exact becomes exact, so a pool needs as many
-  rounds as it spans segments.
+The carried ratings are found by Newton's method. Every segment inside a pool also
+returns how its end ratings respond to its start ratings (one matrix). When
+a start changes, the following starts are corrected through the matrices at once,
+so a change crosses the whole pool in one round. The error squares with each round:
+about five rounds reach floating-point accuracy, however many segments a pool spans.
+Segments in which a pool begins are exact at once and take part in the first round only.
 
-When the start states equal the end states of the previous round the result
-is the same, bit for bit, as one sequential pass. The state exchanged per
-round is one pool's team ratings per segment; it goes through the Spark
-driver only when below ``state_limit`` rows. Beyond that each pool is rated by
-one task instead (still streaming, with one rating per team in memory).
+Matrices are combined in one task per pool. The ratings at the start of each segment
+(8 bytes for each team of its first pool) go to all tasks: they grow with the number
+of segments and teams, not with the number of matches.
 
 Several K factors can be rated in one pass; the rating columns then carry the
 factor as a suffix.
@@ -25,8 +24,11 @@ factor as a suffix.
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +37,13 @@ from pyspark.sql import types as T
 from pitchside.functions.scalars import ELO_K, ELO_START
 from pitchside.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 ORDER = ["pool", "date", "match_id"]
 NEEDED = ["pool", "date", "match_id", "home_team", "away_team", "home_score", "away_score"]
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("seg", T.IntegerType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("pool", T.IntegerType()),
-    T.StructField("team", T.StringType()),
-    T.StructField("ratings", T.ArrayType(T.DoubleType())),
-])
+#: Largest change of a carried rating in the last round. What is left is about its square.
+SETTLED = 1e-6
 
 
 def rating_columns(ks: Sequence[float]) -> list[tuple[str, str, str, str]]:
@@ -58,167 +57,123 @@ def rating_columns(ks: Sequence[float]) -> list[tuple[str, str, str, str]]:
     return out
 
 
-def _kernel(ks: tuple[float, ...], start: float, starts_bc, mode: str):
-    """Per-partition sequential pass. ``mode`` is 'state' (emit the first pool and the
-    end state of the last pool of each segment) or 'rows' (emit every row with ratings)."""
-    nk = len(ks)
-    names = rating_columns(ks)
-
-    if nk == 1:
-        return _single_k_kernel(ks[0], start, starts_bc, mode, names[0])
+def _rate_rows(ks: tuple[float, ...], start: float, carried):
+    """Adds ratings to every row. ``carried`` has the team names of pools that span segments, and the
+    ratings (K factors x teams) at the start of each segment that continues a pool."""
+    nk, columns = len(ks), rating_columns(ks)
 
     def run(batches):
-        starts = starts_bc.value if starts_bc is not None else {}
-        cur = None
-        ratings: dict = {}
-        first_pool = None
-        seg_id = None
+        names, starts = carried.value
+        cur, ratings = None, [{} for _ in ks]
         for pdf in batches:
-            if len(pdf) == 0:
+            if not len(pdf):
                 continue
-            segs = pdf["seg"].tolist()
-            pools = pdf["pool"].tolist()
-            homes = pdf["home_team"].tolist()
-            aways = pdf["away_team"].tolist()
-            hs = pdf["home_score"].tolist()
-            as_ = pdf["away_score"].tolist()
-            n = len(pools)
-            if mode == "rows":
-                pre_h = [[0.0] * n for _ in range(nk)]
-                pre_a = [[0.0] * n for _ in range(nk)]
-                post_h = [[0.0] * n for _ in range(nk)]
-                post_a = [[0.0] * n for _ in range(nk)]
-            for i in range(n):
-                key = (segs[i], pools[i])
-                if key != cur:
-                    cur = key
-                    seg_id = segs[i]
-                    if first_pool is None:
-                        first_pool = pools[i]
-                    ratings = {t: list(v) for t, v in starts.get(key, {}).items()}
-                h = homes[i]
-                a = aways[i]
-                rh = ratings.get(h)
-                if rh is None:
-                    rh = [start] * nk
-                    ratings[h] = rh
-                ra = ratings.get(a)
-                if ra is None:
-                    ra = [start] * nk
-                    ratings[a] = ra
-                hsc = hs[i]
-                asc = as_[i]
-                actual = 1.0 if hsc > asc else (0.5 if hsc == asc else 0.0)
-                for j in range(nk):
-                    x = rh[j]
-                    y = ra[j]
-                    e = 1.0 / (1.0 + 10.0 ** ((y - x) / 400.0))
-                    d = ks[j] * (actual - e)
-                    if mode == "rows":
-                        pre_h[j][i] = x
-                        pre_a[j][i] = y
-                        post_h[j][i] = x + d
-                        post_a[j][i] = y - d
-                    rh[j] = x + d
-                    ra[j] = y - d
-            if mode == "rows":
-                out = pdf.drop(columns=["seg"])
-                for j, (c1, c2, c3, c4) in enumerate(names):
-                    out[c1] = pre_h[j]
-                    out[c2] = pre_a[j]
-                    out[c3] = post_h[j]
-                    out[c4] = post_a[j]
-                yield out
-        if mode == "state" and cur is not None:
-            rows = [(seg_id, "first", first_pool, None, None)]
-            rows += [(seg_id, "last", cur[1], t, list(v)) for t, v in ratings.items()]
-            yield pd.DataFrame(rows, columns=["seg", "kind", "pool", "team", "ratings"])
+            rows = [pdf[c].tolist() for c in ("seg", "pool", "home_team", "away_team", "home_score", "away_score")]
+            found = [([], [], [], []) for _ in ks]
+            for seg, pool, home, away, scored, conceded in zip(*rows):
+                if (seg, pool) != cur:
+                    cur = (seg, pool)
+                    known = starts.get(cur)
+                    ratings = [{} if known is None else dict(zip(names[pool], known[j].tolist())) for j in range(nk)]
+                actual = 1.0 if scored > conceded else (0.5 if scored == conceded else 0.0)
+                for k, current, (pre_h, pre_a, post_h, post_a) in zip(ks, ratings, found):
+                    x, y = current.get(home, start), current.get(away, start)
+                    d = k * (actual - 1.0 / (1.0 + 10.0 ** ((y - x) / 400.0)))
+                    current[home], current[away] = x + d, y - d
+                    pre_h.append(x)
+                    pre_a.append(y)
+                    post_h.append(x + d)
+                    post_a.append(y - d)
+            out = pdf.drop(columns=["seg"])
+            for labels, values in zip(columns, found):
+                for label, value in zip(labels, values):
+                    out[label] = value
+            yield out
 
     return run
 
 
-def _single_k_kernel(k: float, start: float, starts_bc, mode: str, names):
-    """The sequential pass for one K factor, holding one float per team."""
+def _respond(ks: tuple[float, ...], start: float, carried):
+    """For each segment, the last pool's ratings at its end and, if that pool began earlier, how they
+    respond to the ratings at its start."""
     def run(batches):
-        starts = starts_bc.value if starts_bc is not None else {}
-        cur = None
-        ratings: dict = {}
-        first_pool = None
-        seg_id = None
-        emit = mode == "rows"
+        names, starts = carried.value
+        cur = place = None
         for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            segs = pdf["seg"].tolist()
-            pools = pdf["pool"].tolist()
-            homes = pdf["home_team"].tolist()
-            aways = pdf["away_team"].tolist()
-            hs = pdf["home_score"].tolist()
-            as_ = pdf["away_score"].tolist()
-            if emit:
-                pre_h, pre_a, post_h, post_a = [0.0] * n, [0.0] * n, [0.0] * n, [0.0] * n
-            get = ratings.get
-            for i in range(n):
-                if cur is None or segs[i] != cur[0] or pools[i] != cur[1]:
-                    cur = (segs[i], pools[i])
-                    seg_id = segs[i]
-                    if first_pool is None:
-                        first_pool = pools[i]
-                    ratings = {t: v[0] for t, v in starts.get(cur, {}).items()}
-                    get = ratings.get
-                h = homes[i]
-                a = aways[i]
-                x = get(h, start)
-                y = get(a, start)
-                hsc = hs[i]
-                asc = as_[i]
-                actual = 1.0 if hsc > asc else (0.5 if hsc == asc else 0.0)
-                e = 1.0 / (1.0 + 10.0 ** ((y - x) / 400.0))
-                d = k * (actual - e)
-                ratings[h] = x + d
-                ratings[a] = y - d
-                if emit:
-                    pre_h[i] = x
-                    pre_a[i] = y
-                    post_h[i] = x + d
-                    post_a[i] = y - d
-            if emit:
-                out = pdf.drop(columns=["seg"])
-                out[names[0]] = pre_h
-                out[names[1]] = pre_a
-                out[names[2]] = post_h
-                out[names[3]] = post_a
-                yield out
-        if mode == "state" and cur is not None:
-            rows = [(seg_id, "first", first_pool, None, None)]
-            rows += [(seg_id, "last", cur[1], t, [v]) for t, v in ratings.items()]
-            yield pd.DataFrame(rows, columns=["seg", "kind", "pool", "team", "ratings"])
+            rows = [pdf[c].tolist() for c in ("seg", "pool", "home_team", "away_team", "home_score", "away_score")]
+            for seg, pool, home, away, scored, conceded in zip(*rows):
+                if (seg, pool) != cur:
+                    cur, place = (seg, pool), names.get(pool)
+                    if place is not None:
+                        known = starts.get(cur)
+                        ratings = known.tolist() if known is not None else [[start] * len(place) for _ in ks]
+                        effects = [np.eye(len(place)) for _ in ks] if known is not None else []
+                if place is None:  # a pool inside one segment
+                    continue
+                h, a = place[home], place[away]
+                actual = 1.0 if scored > conceded else (0.5 if scored == conceded else 0.0)
+                for j, k in enumerate(ks):
+                    current = ratings[j]
+                    e = 1.0 / (1.0 + 10.0 ** ((current[a] - current[h]) / 400.0))
+                    current[h] += k * (actual - e)
+                    current[a] -= k * (actual - e)
+                    if effects:
+                        effect = effects[j]
+                        change = (effect[h] - effect[a]) * (k * math.log(10.0) / 400.0 * e * (1.0 - e))
+                        effect[h] -= change
+                        effect[a] += change
+        if place is not None:
+            yield pd.DataFrame({"seg": [cur[0]], "pool": [cur[1]], "ends": [np.array(ratings).tobytes()],
+                                "effects": [np.array(effects, "f4").tobytes() if effects else None]})
+
+    return run
+
+
+def _link(nk: int, following: dict[int, int], carried):
+    """Corrected start ratings of a pool's segments, in order."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        starts, new, out = carried.value[1], {}, []
+        for seg, pool, ends, effects in rows.sort_values("seg").itertuples(index=False):
+            after = np.frombuffer(ends).reshape(nk, -1)
+            if effects is not None and seg in new:
+                n = after.shape[1]
+                change = new[seg] - starts[seg, pool]
+                after = after + np.einsum("kij,kj->ki", np.frombuffer(effects, "f4").reshape(nk, n, n), change)
+            if seg in following:
+                new[following[seg]] = after
+                out.append((following[seg], pool, after.tobytes(), float(np.abs(after - starts[following[seg], pool]).max())))
+        return pd.DataFrame(out, columns=["seg", "pool", "ratings", "change"])
 
     return run
 
 
-def _chain(state_rows, segments: int) -> dict:
-    """Start state of each segment: the end state of the previous non-empty segment
-    when it ends with the pool this segment starts with."""
-    first: dict[int, int] = {}
-    last: dict[int, tuple[int, dict]] = {}
-    for r in state_rows:
-        if r["kind"] == "first":
-            first[r["seg"]] = r["pool"]
-        else:
-            pool_state = last.setdefault(r["seg"], (r["pool"], {}))
-            pool_state[1][r["team"]] = tuple(r["ratings"])
-    starts = {}
-    carry = None
-    for s in range(segments):
-        if s not in first:
-            continue
-        if carry is not None and carry[0] == first[s]:
-            starts[(s, first[s])] = carry[1]
-        if s in last:
-            carry = last[s]
-    return starts
+def _carried_ratings(ordered: DataFrame, ks: tuple[float, ...], start: float):
+    """A broadcast of team names and start ratings for the segments that continue a pool, and the number of rounds."""
+    sc = ordered.sparkSession.sparkContext
+    bounds = ordered.groupBy("seg").agg(F.min("pool").alias("first"), F.max("pool").alias("last")).orderBy("seg").collect()
+    links = [(a, b) for a, b in zip(bounds, bounds[1:]) if a["last"] == b["first"]]
+    if not links:
+        return sc.broadcast(({}, {})), 0
+    following = {a["seg"]: b["seg"] for a, b in links}
+    teams = (ordered.where(F.col("pool").isin(sorted({b["first"] for _, b in links})))
+             .select("pool", F.explode(F.array("home_team", "away_team")).alias("team"))
+             .groupBy("pool").agg(F.sort_array(F.collect_set("team")).alias("teams")).collect())
+    names = {r["pool"]: {t: i for i, t in enumerate(r["teams"])} for r in teams}
+    starts = {(b["seg"], b["first"]): np.full((len(ks), len(names[b["first"]])), start) for _, b in links}
+    carried = sc.broadcast((names, starts))
+    active, rounds = sorted(following), 0
+    inner = [a["seg"] for a, _ in links if (a["seg"], a["last"]) in starts]
+    while active:
+        rounds += 1
+        state = (ordered.where(F.col("seg").isin(active))
+                 .mapInPandas(_respond(ks, start, carried), "seg int, pool int, ends binary, effects binary"))
+        found = state.groupBy("pool").applyInPandas(_link(len(ks), following, carried),
+                                                    "seg int, pool int, ratings binary, change double").collect()
+        starts = starts | {(r["seg"], r["pool"]): np.frombuffer(r["ratings"]).reshape(len(ks), -1) for r in found}
+        carried.unpersist()
+        carried = sc.broadcast((names, starts))
+        active = inner if max(r["change"] for r in found) > SETTLED else []
+    return carried, rounds
 
 
 def _rows_schema(df: DataFrame, ks) -> T.StructType:
@@ -238,16 +193,14 @@ def _ordered_segments(df: DataFrame, segments: int) -> DataFrame:
 
 
 def elo_ratings(played: DataFrame, k: float | Sequence[float] = ELO_K, start: float = ELO_START,
-                segments: int | None = None, state_limit: int = 2_000_000,
-                rows_per_segment: int = 50_000) -> DataFrame:
+                segments: int | None = None) -> DataFrame:
     """Pre- and post-match Elo ratings of both sides of every played match.
 
-    Unless ``segments`` is given, the number of segments is the session's shuffle
-    partition count, reduced for small inputs so that segments hold at least
-    ``rows_per_segment`` rows. ``played`` holds one row per played match with at least pool, date, match_id,
+    ``played`` holds one row per played match with at least pool, date, match_id,
     home_team, away_team, home_score and away_score; other columns pass through.
     Ratings run per pool in (date, match_id) order; each team starts at ``start``,
     the home side gains ``k * (actual - expected)`` and the away side loses it.
+    ``segments`` is the session's shuffle partition count unless given.
     """
     ks = tuple(float(x) for x in (k if isinstance(k, Sequence) else [k]))
     spark = played.sparkSession
@@ -255,49 +208,10 @@ def elo_ratings(played: DataFrame, k: float | Sequence[float] = ELO_K, start: fl
     missing = [c for c in NEEDED if c not in played.columns]
     if missing:
         raise ValueError(f"missing columns {missing}")
-    adaptive = segments is None
-    if adaptive:
-        segments = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segments = max(1, segments)
-    ordered = _ordered_segments(played, segments)
-    if adaptive:
-        # Very short segments carry ratings that take many rounds to settle; small inputs
-        # are therefore cut into fewer segments of at least ``rows_per_segment`` rows.
-        wanted = max(1, min(segments, -(-ordered.count() // rows_per_segment)))
-        if wanted < segments:
-            segments = wanted
-            ordered = _ordered_segments(ordered, segments)
-    schema = _rows_schema(ordered, ks)
-    sc = spark.sparkContext
-
-    starts: dict = {}
-    if segments > 1:
-        # Each round exchanges at most one pool's teams per segment; bound that first.
-        teams = (ordered.select("pool", F.explode(F.array("home_team", "away_team")).alias("team"))
-                 .groupBy("pool").agg(F.approx_count_distinct("team").alias("n"))
-                 .agg(F.max("n")).first()[0]) or 0
-        if (1.1 * teams + 1) * segments > state_limit:
-            return _elo_by_pool(played, ks, start, segments, schema)
-        for _ in range(segments + 1):
-            bc = sc.broadcast(starts)
-            state = ordered.mapInPandas(_kernel(ks, start, bc, "state"), _STATE_SCHEMA)
-            new = _chain(state.collect(), segments)
-            bc.unpersist()
-            if new == starts:
-                break
-            starts = new
-        else:
-            raise RuntimeError("Elo start states did not converge")
-    bc = sc.broadcast(starts)
-    return ordered.mapInPandas(_kernel(ks, start, bc, "rows"), schema)
-
-
-def _elo_by_pool(played: DataFrame, ks, start: float, partitions: int, schema) -> DataFrame:
-    """One task per pool, rows streamed in order: for pools with very many teams."""
-    ordered = (played.repartition(partitions, "pool")
-               .sortWithinPartitions(*ORDER)
-               .withColumn("seg", F.lit(0)))
-    return ordered.mapInPandas(_kernel(ks, start, None, "rows"), schema)
+    ordered = _ordered_segments(played, max(1, segments or int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    carried, rounds = _carried_ratings(ordered.select("seg", *NEEDED), ks, start)
+    log.info("carried ratings settled in %d rounds", rounds)
+    return ordered.mapInPandas(_rate_rows(ks, start, carried), _rows_schema(ordered, ks))
 
 
 def team_rating_rows(rated: DataFrame) -> DataFrame:

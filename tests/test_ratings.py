@@ -68,15 +68,21 @@ def test_segmented_ratings_equal_one_sequential_pass(spark, segments):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.match_id: (r.home_elo, r.away_elo) for r in elo_ratings(df, segments=segments).collect()}
     assert got.keys() == want.keys()
-    assert all(got[m] == want[m] for m in want)
+    assert all(got[m] == pytest.approx(want[m], rel=0, abs=1e-9) for m in want)
 
 
-def test_per_pool_fallback_equals_segmented(spark):
-    rows = _history(800, 8, 4, seed=7)
+@pytest.mark.parametrize("segments", [8, 16, 64])
+def test_hot_pool_settles_in_few_rounds(spark, caplog, segments):
+    # Made-up matches, nearly all in one pool; some names are rare spellings.
+    rows = [r[:1] + (0 if r[0] % 10 else 1,) + r[2:3] + (r[3] + " " * (r[0] % 97 == 0),) + r[4:]
+            for r in _history(6000, 12, 3, seed=segments)]
     want, _ = sequential_elo(rows)
-    df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.match_id: (r.home_elo, r.away_elo) for r in elo_ratings(df, segments=4, state_limit=1).collect()}
-    assert all(got[m] == want[m] for m in want)
+    with caplog.at_level("INFO", logger="pitchside.operators.elo"):
+        rated = elo_ratings(spark.createDataFrame(rows, SCHEMA), segments=segments)
+    assert 1 < caplog.records[-1].args[0] <= 6
+    got = {r.match_id: (r.home_elo, r.away_elo) for r in rated.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[m] == pytest.approx(want[m], rel=0, abs=1e-9) for m in want)
 
 
 def test_ratings_are_zero_sum_and_final_matches_last_post(spark):
@@ -101,7 +107,7 @@ def test_changing_a_result_leaves_earlier_ratings(spark):
     b = {r.match_id: (r.home_elo, r.away_elo)
          for r in elo_ratings(spark.createDataFrame(changed, SCHEMA), segments=4).collect()}
     earlier = [r[0] for r in ordered if r[1] == target[1] and (r[2], r[0]) <= (target[2], target[0])]
-    assert all(a[m] == b[m] for m in earlier)
+    assert all(a[m] == pytest.approx(b[m], rel=0, abs=1e-9) for m in earlier)
 
 
 def test_equal_ratings_get_distinct_ranks_in_match_order(spark):
