@@ -10,7 +10,8 @@ strings have equal anchors, so a string can only repeat if its anchor does.
 1. Each file of the working copy sends its sorted, distinct anchor fingerprints, Golomb-Rice coded, to
    their owners, which answer with those that other files hold too.
 2. Each file cuts out the *stretches* of text whose anchors are repeated. Of equal stretches in one file
-   only the first is sent on; the others are repeated as a whole. So a passage that a third of
+   only the first is sent on (and any of an earlier document that follows it in the file); the others are
+   repeated as a whole. So a passage that a third of
    all documents share reaches a shard once per file.
 3. A shard again sets equal stretches aside. If different ones share an anchor, their suffixes are sorted by
    induced sorting. Suffixes that are neighbours in the array and
@@ -124,28 +125,36 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cut_out(length: int):
-    """A file's stretches with repeated anchors. Those without text repeat an earlier one of the file."""
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        part, path = int(rows["part"].iloc[0]), rows["path"].iloc[0]
-        repeated = np.sort(np.concatenate([golomb_decode(x) for x in rows["coded"]]))
-        first, out = {}, []
+    """The files' stretches with repeated anchors. Those without text repeat an earlier one of their file."""
+    def cut(part: int, path: str, coded: list[bytes]) -> Iterator[pd.DataFrame]:
+        repeated = np.sort(np.concatenate([golomb_decode(x) for x in coded]))
+        first = {}  # the earliest document so far with each stretch
         for docs in documents_of(path) if len(repeated) else ():
+            keys = [(doc_id is not None, doc_id or 0, doc) for doc, doc_id, _ in docs]
             gram, text, start, count = anchors([t for _, _, t in docs], length)
             use = repeated[np.minimum(np.searchsorted(repeated, gram), len(repeated) - 1)] == gram
+            out = []
             for g, t, s, n in zip(*(x[use].tolist() for x in (gram, text, start, count))):
                 doc, doc_id, data = docs[t]
                 stretch = data[s:s + n + length - 1]
-                order = (doc_id is not None, doc_id or 0, doc, s)
-                out.append([g, part, doc, doc_id, s, n, stretch])
-                # Of equal stretches, the earliest keeps its text.
-                other = first.get(stretch)
-                if other is None or order < other[0]:
-                    first[stretch] = (order, len(out) - 1)
-                    if other is not None:
-                        out[other[1]][6] = None
-                else:
-                    out[-1][6] = None
-        return pd.DataFrame(out, columns=["gram", "part", "doc", "doc_id", "start", "n", "stretch"])
+                earliest = first.get(stretch)
+                new = earliest is None or keys[t] < earliest
+                if new:  # an earlier document that comes later in the file: both keep their text
+                    first[stretch] = keys[t]
+                out.append((g, part, doc, doc_id, s, n, stretch if new else None))
+            yield pd.DataFrame(out, columns=["gram", "part", "doc", "doc_id", "start", "n", "stretch"])
+
+    def run(batches):
+        held = None
+        for rows in batches:  # sorted by file
+            for part, path, coded in rows[["part", "path", "coded"]].itertuples(index=False):
+                if held and held[0] != part:
+                    yield from cut(*held)
+                    held = None
+                held = held or (part, path, [])
+                held[2].append(coded)
+        if held:
+            yield from cut(*held)
     return run
 
 
@@ -245,7 +254,7 @@ def repeated_passages(documents: DataFrame, length: int = 100, *, id_col: str =
     total = copy.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sent = files.mapInPandas(_send(-(-total // OWNED) or 1, length), "part int, path string, owner int, coded binary, repeated binary")
     answers = sent.groupBy("owner").applyInPandas(_answer, "part int, path string, coded binary")
-    stretches = answers.groupBy("part").applyInPandas(
+    stretches = answers.repartition(max(1, len(paths)), "part").sortWithinPartitions("part").mapInPandas(
         _cut_out(length), "gram long, part int, doc int, doc_id long, start long, n long, stretch binary")
     # Copies without text need no shard of their own anchor.
     spread = F.when(F.col("stretch").isNull(), F.xxhash64("part", "doc", "start")).otherwise(F.col("gram"))
