@@ -94,7 +94,9 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         first = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(text, prepend=-2) != 0))
         count = np.diff(np.append(first, len(place)))
         first, count = first[text[first] >= 0], count[text[first] >= 0]
-        out.append((grams[place[first]] >> np.uint64(64 - BITS), text[first], start[first], count))
+        # Smallest hashes crowd at the low end of their range: spread them evenly over the owners again.
+        spread = grams[place[first]] * np.uint64(0x9E3779B97F4A7C15)
+        out.append((spread >> np.uint64(64 - BITS), text[first], start[first], count))
     if not out:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     gram, text, start, count = (np.concatenate(x).astype(np.int64) for x in zip(*out))
