@@ -32,9 +32,11 @@ def final_changes(feed: DataFrame) -> DataFrame:
 def merge_feed(results: DataFrame, feed: DataFrame) -> DataFrame:
     """The current version of every match: the snapshot overridden by each match's final
     change. A delete removes the match; an upsert sets the result columns and keeps the
-    snapshot's city, neutral and remarks (NULL for a new match)."""
-    snap = distinct_by_key(results, "match_id").select(*RESULT_COLUMNS)
-    fin = final_changes(feed).select("match_id", F.struct("op", *UPSERT_COLUMNS).alias("c"))
+    snapshot's city, neutral and remarks (NULL for a new match). Both sides are reduced to one
+    row per match_id, so the join needs no shuffle of its own."""
+    snap = results.select(*RESULT_COLUMNS).dropDuplicates(["match_id"])
+    fin = feed.groupBy("match_id").agg(F.max_by(F.struct(F.lower("op").alias("op"), *UPSERT_COLUMNS),
+                                                F.struct("recorded_at", "change_id")).alias("c"))
     j = snap.alias("s").join(fin, "match_id", "full")
     changed = F.col("c").isNotNull()
     out = [F.col("match_id")]

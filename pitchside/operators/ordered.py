@@ -2,7 +2,7 @@
 
 A window partitioned by a group sends every row of the group to one task. When
 one group (a pool, a team) holds a large share of the data, that task becomes
-the whole job. Both operators here range-partition the rows by (group, order)
+the whole job. The operators here range-partition the rows by (group, order)
 instead, so a large group is spread over many consecutive partitions, and then
 stitch the partitions together with a small per-partition summary:
 
@@ -10,12 +10,13 @@ stitch the partitions together with a small per-partition summary:
   (``row_number`` over a total order). Rows are numbered inside each partition in
   sorted order; the rows of the same group in earlier partitions are counted from
   the summary and added. Everything stays in the JVM.
+* :func:`running_counts`: running counts of conditions within each group, in the same way.
 * :func:`previous_rows_mean`: the mean of a value over the previous ``n`` rows of
   the same group. Each partition is scanned in order with vectorised pandas; the
   last ``n`` rows of a group that continues into the next partition are passed on
   as a halo, so the result equals a ``rowsBetween(-n, -1)`` window exactly.
 
-Both cut lineage with ``checkpoint()`` after the range shuffle, because the range
+All cut lineage with ``checkpoint()`` after the range shuffle, because the range
 boundaries are sampled and must not change between the summary and the final pass.
 """
 
@@ -52,6 +53,27 @@ def positions_in_group(df: DataFrame, group: list[str], order: list[Column], nam
     return out.withColumn(name, pos).drop("_pid", "_mid", "_first", "_before")
 
 
+def running_counts(df: DataFrame, group: list[str], order: list[str], flags: dict[str, Column],
+                   partitions: int | None = None) -> DataFrame:
+    """Adds, for each name in ``flags``, how many rows of the group, up to and including this
+    one in ``order``, meet its condition. ``order`` must be a total order within the group,
+    and group keys must not be NULL."""
+    checkpoint_root(df.sparkSession)
+    ranged = (df.select("*", *[F.when(c, 1).otherwise(0).alias(name) for name, c in flags.items()])
+              .repartitionByRange(_partitions(df, partitions), *group, *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy("_pid", *group).agg(*[F.sum(name).alias(name) for name in flags])
+              .select("_pid", *group, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}")
+                                        for name in flags]))
+    within = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = ranged.withColumns({name: F.sum(name).over(within) for name in flags})
+    return (counted.join(before, ["_pid", *group])
+            .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in flags})
+            .drop("_pid", *[f"_before_{name}" for name in flags]))
+
+
 def _tail_kernel(group: list[str], values: list[str], n: int):
     """Per partition: its first group key and the last ``n`` rows of its last group."""
     def run(batches):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.scalars import match_points, outcome_label
 from pitchside.operators.cleaning import played_results
-from pitchside.operators.ordered import positions_in_group, previous_rows_mean
+from pitchside.operators.ordered import previous_rows_mean, running_counts
 from pitchside.operators.topk import top_k_per_group
 from pitchside.plans.ratings import (MIN_YEAR, PLAYED, RATE_AND_RANK_MATCHES_SQL, VALID_FIXTURES_SQL,
                                      rate_and_rank, valid_fixtures)
@@ -110,6 +110,17 @@ def training_table_from_results(results: DataFrame, min_year: int = MIN_YEAR) ->
     return training_table(form_log_from_results(results, min_year))
 
 
+def unranked_matches(results: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """The rows of the matches table with NULL ranks, for jobs that report neither ratings
+    nor ranks: no match is rated."""
+    recent = results.filter(F.col("date") >= F.make_date(F.lit(min_year), F.lit(1), F.lit(1)))
+    no_rank = F.lit(None).cast("int")
+    return played_results(recent, PLAYED + ["tournament"]).select(
+        "match_id", "pool", "date", "home_team", "away_team",
+        F.col("home_score").alias("home_goals"), F.col("away_score").alias("away_goals"),
+        no_rank.alias("home_fifa_rank"), no_rank.alias("away_fifa_rank"), "tournament")
+
+
 def _results(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "match_results")
 
@@ -204,8 +215,10 @@ def run_team_match_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_rolling_form(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = form_log_from_results(_results(spark, base_dir))
-    return f.select("match_id", "pool", "team", "is_home", "date", "form_pts_last5", "avg_goal_diff_last5")
+    """Each team row's mean points and goal difference over the team's five rows before it."""
+    rows = team_match_log(unranked_matches(_results(spark, base_dir)))
+    return with_rolling_form(rows.select("match_id", "pool", "team", "is_home", "date", "points", "goal_diff")).drop(
+        "points", "goal_diff")
 
 
 def write_team_match_features(matches: DataFrame, path: str) -> DataFrame:
@@ -240,7 +253,7 @@ def team_list(team_log: DataFrame) -> DataFrame:
 
 
 def run_team_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team_list(team_match_log(rate_and_rank(_results(spark, base_dir))))
+    return team_list(team_match_log(unranked_matches(_results(spark, base_dir))))
 
 
 def rank_gap_outcome_table(training: DataFrame, width: int = 50) -> DataFrame:
@@ -375,19 +388,13 @@ def team_streaks(played: DataFrame) -> DataFrame:
     t = (team_rows(played).select("pool", "team", "date", "match_id", "goals_for", "goals_against")
          .withColumn("win", F.col("goals_for") > F.col("goals_against"))
          .withColumn("unbeaten", F.col("goals_for") >= F.col("goals_against")))
-    order = [F.col("date").asc(), F.col("match_id").asc()]
-    # Gaps and islands: a run is a stretch where the position among all matches minus the
-    # position among matches with the same flag is constant. Positions are computed over
-    # range partitions, so a team with very many matches is spread over many tasks.
-    o = positions_in_group(t, ["pool", "team"], order, "rn")
-    o = positions_in_group(o, ["pool", "team", "win"], order, "rn_w")
-    g = (positions_in_group(o, ["pool", "team", "unbeaten"], order, "rn_u")
-         .withColumn("wg", F.col("rn") - F.col("rn_w"))
-         .withColumn("ug", F.col("rn") - F.col("rn_u")))
+    # The matches of one winning run have the same number of matches not won before them, and
+    # those of an unbeaten run the same number of defeats.
+    g = running_counts(t, ["pool", "team"], ["date", "match_id"], {"wg": ~F.col("win"), "ug": ~F.col("unbeaten")})
 
     def best(flag, grp, prefix):
         runs = (g.filter(F.col(flag)).groupBy("pool", "team", grp)
-                .agg(F.count(F.lit(1)).alias("len"), F.min("rn").alias("s"),
+                .agg(F.count(F.lit(1)).alias("len"), F.min(F.struct("date", "match_id")).alias("s"),
                      F.min("date").alias("d0"), F.max("date").alias("d1")))
         pick = F.min_by(F.struct("len", "d0", "d1"), F.struct((-F.col("len")).alias("l"), "s"))
         return runs.groupBy("pool", "team").agg(pick.alias(prefix))

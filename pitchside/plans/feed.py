@@ -117,14 +117,18 @@ def refresh_matches(previous_matches: DataFrame, merged_results: DataFrame, touc
     return kept.select(*MATCHES.fieldNames()).unionByName(fresh.select(*MATCHES.fieldNames()))
 
 
-def refresh_matches_table(results: DataFrame, feed: DataFrame, previous_matches: DataFrame,
+def refresh_matches_table(results: DataFrame, feed: DataFrame, previous_matches: DataFrame | None,
                           out_dir: str) -> DataFrame:
     """Merges the feed (writing the new results version), then writes the refreshed
-    matches table under ``out_dir``. Returns the written matches table."""
+    matches table under ``out_dir``. Without a previous matches table all merged results
+    are rated. Returns the written matches table."""
     spark = results.sparkSession
     merged = write_merged_results(results, feed, f"{out_dir}/results")
-    touched = touched_pools(results, feed)
-    replace_table(refresh_matches(previous_matches, merged, touched), f"{out_dir}/matches")
+    if previous_matches is None:
+        matches = rate_and_rank(merged)
+    else:
+        matches = refresh_matches(previous_matches, merged, touched_pools(results, feed))
+    replace_table(matches, f"{out_dir}/matches")
     table = read_parquet(spark, f"{out_dir}/matches", MATCHES)
     log.info("refreshed matches table: %d rows -> %s/matches", table.count(), out_dir)
     return table
@@ -132,7 +136,4 @@ def refresh_matches_table(results: DataFrame, feed: DataFrame, previous_matches:
 
 def run_refresh_matches_table(spark: SparkSession, base_dir: str) -> DataFrame:
     results, feed = _inputs(spark, base_dir)
-    out = scratch_dir(spark, "refresh")
-    replace_table(rate_and_rank(results), f"{out}/previous")
-    previous = read_parquet(spark, f"{out}/previous", MATCHES)
-    return refresh_matches_table(results, feed, previous, out)
+    return refresh_matches_table(results, feed, None, scratch_dir(spark, "refresh"))

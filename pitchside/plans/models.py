@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchside.functions.scalars import knockout_win_prob
+from pitchside.functions.scalars import LOG_LOSS_EPS, expected_score, knockout_win_prob
 from pitchside.operators.brackets import bracket_slots, knockout_odds, meeting_pairs, odds_table
+from pitchside.operators.cleaning import played_results
+from pitchside.operators.elo import elo_ratings
 from pitchside.operators.metrics import classification_report, log_loss_term
 from pitchside.operators.outcome_model import fit_outcome_model, load_model, predict_proba, save_model
 from pitchside.operators.split import approx_stratified_split, stratified_split
-from pitchside.plans.features import (form_log_from_results, latest_form, matchup_features,
-                                      training_table_from_results, fixture_features)
+from pitchside.plans.features import (fixture_features, form_log_from_results, latest_form, matchup_features,
+                                      team_match_log, training_table, training_table_from_results,
+                                      with_rolling_form)
+from pitchside.plans.ratings import PLAYED, ranked_matches
 from pitchside.session import checkpoint_root, scratch_dir
 from pitchside.sources.tables import read_csv, read_parquet, read_table, replace_table, write_csv
 
@@ -45,11 +49,22 @@ ODDS_SCHEMA = T.StructType([
 ])
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the working folder and read back, so that later steps don't compute it again."""
+    path = scratch_dir(df.sparkSession, name)
+    replace_table(df, path)
+    return read_parquet(df.sparkSession, path)
+
+
 def materialised_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training table of ``base_dir`` written to the working folder and read back."""
-    path = scratch_dir(spark, "training_table")
-    replace_table(training_table_from_results(read_table(spark, base_dir, "match_results")), path)
-    return read_parquet(spark, path)
+    return _written(training_table_from_results(read_table(spark, base_dir, "match_results")), "training_table")
+
+
+def model_and_latest_form(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The outcome model and each team's latest form, both from one form log."""
+    form_log = _written(form_log_from_results(read_table(spark, base_dir, "match_results")), "form_log")
+    return trained_model(spark, _written(training_table(form_log), "training_table")), latest_form(form_log)
 
 
 def split_training(training: DataFrame) -> DataFrame:
@@ -122,9 +137,7 @@ def run_train_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     training = materialised_training_table(spark, base_dir)
     split = split_training(training)
     _, metrics = train_and_evaluate(split, model_path_for(spark, training))
-    out = scratch_dir(spark, "model_metrics")
-    replace_table(metrics, out)
-    return read_parquet(spark, out)
+    return _written(metrics, "model_metrics")
 
 
 def run_predict_match_probs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,6 +148,49 @@ def run_predict_match_probs(spark: SparkSession, base_dir: str) -> DataFrame:
     return predict_proba(model, test).select("match_id", "result", "p_away", "p_draw", "p_home", "predicted")
 
 
+# ---------------------------------------------------------------- model against ratings alone
+
+def elo_vs_model_lift(scored: DataFrame) -> DataFrame:
+    """Log-loss of the home side's expected score, and accuracy, of the model and of the Elo ratings
+    on the same rows (``result``, the model's probabilities and class, both ratings). ``lift`` is
+    positive where the model is better."""
+    result = F.col("result")
+    actual = F.when(result == 2, 1.0).when(result == 1, 0.5).otherwise(0.0)
+    home, away = F.round("home_elo", 9), F.round("away_elo", 9)
+    favourite = F.when(home > away, 2).when(home < away, 0).otherwise(1)
+
+    def loss(expected):
+        q = F.least(F.greatest(expected, F.lit(LOG_LOSS_EPS)), F.lit(1.0 - LOG_LOSS_EPS))
+        return F.avg(-(actual * F.log(q) + (1 - actual) * F.log(1 - q)))
+
+    def accuracy(predicted):
+        return F.avg(F.when(predicted == result, 1.0).otherwise(0.0))
+
+    def row(metric, model, elo, lift):
+        return F.struct(F.lit(metric).alias("metric"), F.col("n"), F.col(model).alias("model"),
+                        F.col(elo).alias("elo"), lift.alias("lift"))
+
+    return scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        loss(knockout_win_prob("p_home", "p_draw")).alias("model_loss"),
+        loss(expected_score("home_elo", "away_elo")).alias("elo_loss"),
+        accuracy(F.col("predicted")).alias("model_hits"), accuracy(favourite).alias("elo_hits"),
+    ).select(F.inline(F.array(
+        row("log_loss", "model_loss", "elo_loss", F.col("elo_loss") - F.col("model_loss")),
+        row("accuracy", "model_hits", "elo_hits", F.col("model_hits") - F.col("elo_hits")))))
+
+
+def run_elo_vs_model_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the model adds over ratings alone on the matches held out from its training."""
+    played = played_results(read_table(spark, base_dir, "match_results"), PLAYED + ["tournament"])
+    rated = _written(elo_ratings(played), "rated_results")
+    training = _written(training_table(with_rolling_form(team_match_log(ranked_matches(rated)))), "training_table")
+    model = trained_model(spark, training)
+    test = split_training(training).filter(F.col("split") == "test")
+    ratings = rated.select("match_id", "home_elo", "away_elo")
+    return elo_vs_model_lift(predict_proba(model, test).join(ratings, "match_id"))
+
+
 # ---------------------------------------------------------------- scoring
 
 def score_fixtures(fixtures: DataFrame, latest: DataFrame, model: PipelineModel) -> DataFrame:
@@ -148,12 +204,8 @@ def score_fixtures(fixtures: DataFrame, latest: DataFrame, model: PipelineModel)
 
 
 def run_score_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
-    results = read_table(spark, base_dir, "match_results")
-    model = trained_model(spark, materialised_training_table(spark, base_dir))
-    latest = latest_form(form_log_from_results(results))
-    out = scratch_dir(spark, "scored_fixtures")
-    replace_table(score_fixtures(read_table(spark, base_dir, "fixtures"), latest, model), out)
-    return read_parquet(spark, out)
+    model, latest = model_and_latest_form(spark, base_dir)
+    return _written(score_fixtures(read_table(spark, base_dir, "fixtures"), latest, model), "scored_fixtures")
 
 
 def model_pair_probs(slots: DataFrame, latest: DataFrame, model: PipelineModel) -> DataFrame:
@@ -174,9 +226,7 @@ def forecast_knockout_odds(brackets: DataFrame, latest: DataFrame, model: Pipeli
 
 
 def run_forecast_knockout_odds(spark: SparkSession, base_dir: str) -> DataFrame:
-    results = read_table(spark, base_dir, "match_results")
-    model = trained_model(spark, materialised_training_table(spark, base_dir))
-    latest = latest_form(form_log_from_results(results))
+    model, latest = model_and_latest_form(spark, base_dir)
     table = forecast_knockout_odds(read_table(spark, base_dir, "brackets"), latest, model)
     out = scratch_dir(spark, "knockout_odds")
     write_csv(table.orderBy("bracket_id", F.desc("win_title_pct"), "team"), out)

@@ -18,7 +18,7 @@ from pitchside.operators.elo import elo_ratings, final_ratings, rating_columns,
 from pitchside.operators.ordered import positions_in_group
 from pitchside.operators.topk import top_k_per_group
 from pitchside.plans.results import PLAYED_ROWS_SQL
-from pitchside.session import scratch_dir
+from pitchside.session import checkpoint_root, scratch_dir
 from pitchside.sources.schemas import MATCHES
 from pitchside.sources.tables import read_parquet, read_table, replace_table
 
@@ -141,9 +141,11 @@ def yearly_ranks(rated: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     (pool, year) by home rating (rounded to 9 decimals) descending, ties by (date, match_id);
     away ranked separately. Ranks are of match rows, so they may depend on later matches of
     the same year. Positions are computed over range partitions, so a large (pool, year)
-    is not ranked by one task."""
+    is not ranked by one task. The rated rows are checkpointed first, since finding the
+    ranges would otherwise rate all matches a second time."""
+    checkpoint_root(rated.sparkSession)
     kept = rated.filter(F.col("date") >= F.make_date(F.lit(min_year), F.lit(1), F.lit(1)))
-    kept = kept.withColumn("year", F.year("date"))
+    kept = kept.withColumn("year", F.year("date")).checkpoint()
     tie = [F.col("date").asc(), F.col("match_id").asc()]
     ranked = positions_in_group(kept, ["pool", "year"], [F.round("home_elo", 9).desc(), *tie], "home_rank")
     return positions_in_group(ranked, ["pool", "year"], [F.round("away_elo", 9).desc(), *tie], "away_rank")
@@ -187,8 +189,12 @@ def rate_and_rank(results: DataFrame, min_year: int = MIN_YEAR, k: float = ELO_K
     """The matches table: played rows rated on the full history, cut to ``min_year`` on,
     with yearly ranks as home_fifa_rank / away_fifa_rank and scores as goals."""
     played = played_results(results, PLAYED + ["tournament"])
-    ranked = yearly_ranks(elo_ratings(played, k=k, start=start), min_year)
-    return ranked.select(
+    return ranked_matches(elo_ratings(played, k=k, start=start), min_year)
+
+
+def ranked_matches(rated: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """The matches table from rated rows that carry their tournament."""
+    return yearly_ranks(rated, min_year).select(
         "match_id", "pool", "date", "home_team", "away_team",
         F.col("home_score").alias("home_goals"), F.col("away_score").alias("away_goals"),
         F.col("home_rank").alias("home_fifa_rank"), F.col("away_rank").alias("away_fifa_rank"),

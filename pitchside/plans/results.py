@@ -211,15 +211,18 @@ FROM t GROUP BY tournament
 
 
 def tournament_summary(played: DataFrame) -> DataFrame:
-    """Per competition name as stored: matches, pools, distinct (pool, team), goals, date span."""
-    t = team_rows(played, ["tournament"])
-    return t.groupBy("tournament").agg(
-        F.countDistinct("match_id").alias("matches"),
+    """Per competition name as stored: matches, pools, distinct (pool, team), goals, date span.
+    Rows are reduced to one per team of a competition first; a match counts for its home team."""
+    teams = team_rows(played, ["tournament"]).groupBy("tournament", "pool", "team").agg(
+        F.sum("is_home").alias("matches"), F.sum("goals_for").alias("goals"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return teams.groupBy("tournament").agg(
+        F.sum("matches").alias("matches"),
         F.countDistinct("pool").alias("pools"),
-        F.countDistinct(F.struct("pool", "team")).alias("teams"),
-        F.sum("goals_for").cast("long").alias("goals"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("teams"),
+        F.sum("goals").alias("goals"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 

@@ -40,6 +40,10 @@ def _each_string(df: DataFrame, change) -> DataFrame:
                        for f in df.schema))
 
 
+def _unescaped(df: DataFrame) -> DataFrame:
+    return _each_string(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 1 << 30)).otherwise(c))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes headed CSV files, overwriting, without an index column. :func:`read_csv` gives
     the same values back: NULL and the empty string stay apart, strings keep surrounding
@@ -74,7 +78,27 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
           .option("multiLine", True)
           .option("encoding", "UTF-8")
           .csv(path))
-    return _each_string(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 1 << 30)).otherwise(c))
+    return _unescaped(df)
+
+
+def read_csv_columns(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads the columns of ``schema`` from headed CSV files by their names, in whatever order
+    they stand; other columns are ignored. A value that its type can't hold becomes NULL."""
+    df = (spark.read
+          .option("header", True)
+          .option("escape", '"')
+          .option("nullValue", CSV_NULL)
+          .option("emptyValue", "")
+          .option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False)
+          .option("multiLine", True)
+          .option("encoding", "UTF-8")
+          .csv(path))
+    missing = [c for c in schema.fieldNames() if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns {missing} missing in {path}")
+    df = _unescaped(df.select(*schema.fieldNames()))
+    return df.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
 
 
 def read_results_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:

@@ -124,3 +124,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb_sql_on_odd_rows(spark, duck_odd, job, sql):
     assert_matches_sql(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+def test_jobs_without_ranks_rate_nothing(spark, monkeypatch):
+    def rated(*args, **options):
+        raise AssertionError("rated")
+    monkeypatch.setattr("pitchside.plans.ratings.elo_ratings", rated)
+    for job in (FT.run_rolling_form, FT.run_team_list):
+        assert job(spark, data_dir("odd")).count() > 0

@@ -106,3 +106,26 @@ def test_score_fixtures_and_knockout_odds(spark, trained):
         for r in rows:
             vals = [v for v in (r.reach_qf_pct, r.reach_sf_pct, r.reach_final_pct, r.win_title_pct) if v is not None]
             assert all(a >= b for a, b in zip(vals, vals[1:]))
+
+
+def test_lift_compares_model_and_ratings_on_the_same_rows(spark):
+    rows = [(2, 0.1, 0.2, 0.7, 2, 1600.0, 1500.0), (1, 0.3, 0.4, 0.3, 1, 1500.0, 1500.0), (0, 0.2, 0.2, 0.6, 2, 1450.0, 1500.0)]
+    scored = spark.createDataFrame(rows, "result int, p_away double, p_draw double, p_home double, predicted int, "
+                                         "home_elo double, away_elo double")
+    got = {r.metric: r for r in MD.elo_vs_model_lift(scored).collect()}
+
+    def loss(expected):
+        actual = [r[0] / 2 for r in rows]
+        return -sum(s * math.log(q) + (1 - s) * math.log(1 - q) for s, q in zip(actual, expected)) / len(rows)
+
+    model = loss([r[3] + r[2] / 2 for r in rows])
+    elo = loss([1 / (1 + 10 ** ((r[6] - r[5]) / 400)) for r in rows])
+    assert got["log_loss"][1:] == pytest.approx((3, model, elo, elo - model))
+    assert got["accuracy"][1:] == pytest.approx((3, 2 / 3, 1.0, 2 / 3 - 1))
+
+
+def test_lift_covers_the_hold_out(spark, trained):
+    base, metrics = trained
+    got = {r.metric: r for r in MD.run_elo_vs_model_lift(spark, base).collect()}
+    assert got["accuracy"].n == got["log_loss"].n == sum(metrics[("support", c)] for c in "012")
+    assert got["accuracy"].model == pytest.approx(metrics[("accuracy", "all")])
