@@ -63,10 +63,12 @@ class Encoder:
         ended = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha()]
         stems = words.difference(ended).union([w[:-1] for w in ended], (b".", b","))
         # Lower-case ASCII letters pass the tokenizer's first steps unchanged, as one piece.
+        # Words with white space outside ASCII may have several pieces, or none.
         letters, special, plain = [], [], []
         for w in stems:
             if w not in self.known:
-                (letters if w.isalpha() and w.islower() else special if b"<|" in w else plain).append(w)
+                apart = b"<|" in w or not w.isascii() and w.decode().split() != [w.decode()]
+                (letters if w.isalpha() and w.islower() else special if apart else plain).append(w)
         tokenize = self.tokenizer.model.tokenize
         self.known.update(zip(letters, packed([[t.id for t in tokenize(w.decode())] for w in letters])))
         found = self.tokens_of(plain) if plain else []

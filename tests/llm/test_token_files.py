@@ -41,6 +41,14 @@ def test_words_apart_give_the_same_ids(text):
     assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_white_space_outside_ascii_leaves_other_words_their_ids():
+    encoder = Encoder(open(BY_WORD).read(), True)
+    words = ["\xa0", "café", "naïve", "12", "10\xa0km", "\u3000", "é\u2009é", "7."]
+    encoder.learn({w.encode() for w in words})
+    for word in words:
+        assert np.frombuffer(encoder.known[word.encode()], "<u4").tolist() == encoder.tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_files_hold_all_documents_in_order(spark):
     rows = [(i * 37 % 101 - 5, TEXTS[i % len(TEXTS)], i) for i in range(101)] + [(None, "b", 0), (7, "b", 0), (7, "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(3)
