@@ -11,7 +11,8 @@ the same way, so a host with a third of all pages takes no longer than its share
 
 The article is what the wrapper has inside ``article`` or ``main``, or everything if it has neither. Menus,
 headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out wherever they
-are, and outside an ``article`` also texts that are the same on all of the host's pages.
+are, and outside an ``article`` also texts that are the same on all of the host's pages, if at least ``AGREE``
+of these differ in the rest.
 
 Rows and values: NULL and empty pages have an empty text, and pages without a URL share one wrapper. Pages that
 end early are read as far as they go. Repeated rows are extracted alike. The result has fixed columns.
@@ -23,6 +24,7 @@ import json
 import re
 from bisect import bisect_right
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -100,10 +102,12 @@ def regions(symbols: list[str]) -> list[tuple[bool, bool]]:
 
 
 class Wrapper:
-    """A host's expression: items, whether each is optional, and the text that a slot always had."""
+    """A host's expression: items, whether each is optional, and the text that a slot always had.
 
-    def __init__(self, items: list[str], texts: list[str | None], optional: list[bool] | None = None, pages: int = 1):
-        self.items, self.texts, self.pages = items, texts, pages
+    ``pages`` has fingerprints of distinct pages, ``AGREE`` at most."""
+
+    def __init__(self, items: list[str], texts: list[str | None], optional: list[bool] | None = None, pages: list[str] | None = None):
+        self.items, self.texts, self.pages = items, texts, pages or []
         self.optional = optional or [False] * len(items)
 
     def align(self, other: Wrapper) -> Wrapper:
@@ -124,7 +128,7 @@ class Wrapper:
                 items += a.items[i:j] + b.items[k:m]
                 texts += a.texts[i:j] + b.texts[k:m]
                 optional += [True] * (j - i + m - k)
-        return Wrapper(items, texts, optional, a.pages + b.pages)
+        return Wrapper(items, texts, optional, sorted({*a.pages, *b.pages})[:AGREE])
 
     def grouped(self, groups: set[str]) -> Wrapper:
         items, starts = join_groups(self.items, groups)
@@ -139,10 +143,14 @@ class Wrapper:
         within = any(main for main, _ in places)
         out = [False] * len(self.items)
         for (k, symbol), (main, other) in zip(symbols, places):
-            known = not within and self.texts[k] is not None and self.pages >= AGREE
-            out[k] |= symbol == "#" and main == within and not other and not known
+            out[k] |= symbol == "#" and main == within and not other
         return out
 
+    def boilerplate(self) -> list[str | None]:
+        """For each item, the text that all of the host's pages have there."""
+        agreed = len(self.pages) >= AGREE
+        return [text if agreed and not optional else None for text, optional in zip(self.texts, self.optional)]
+
 
 def _encode(items: list[str], codes: dict[str, str]) -> str:
     return "".join(codes.setdefault(i, chr(0x10000 + len(codes))) for i in items)
@@ -187,6 +195,12 @@ def page_wrapper(page: list[tuple[str, str]]) -> tuple[Wrapper, list[int]]:
     return Wrapper(items, [page[a][1] if b == a + 1 and page[a][1] else None for a, b in zip(starts, ends)]), starts
 
 
+def page_fingerprint(page: list[tuple[str, str]]) -> str:
+    """The same for pages whose texts differ only in menus, adverts and the like."""
+    texts = [text for (_, text), (_, other) in zip(page, regions([s for s, _ in page])) if text and not other]
+    return blake2b("\n".join(texts).encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
 def extract(html: str | None, wrapper: Wrapper, known: dict) -> str:
     """The article's blocks, joined by blank lines. ``known`` keeps alignments for pages of the same form."""
     page = tokens(html)
@@ -196,20 +210,23 @@ def extract(html: str | None, wrapper: Wrapper, known: dict) -> str:
     if form not in known:
         own, starts = page_wrapper(page)
         items, joined = join_groups(own.items, {i for i in wrapper.items if i[0] == "("})
-        wanted, own_article = wrapper.article(), regions(list(form))
+        wanted, shared, own_article = wrapper.article(), wrapper.boilerplate(), regions(list(form))
         use: list[bool | None] = [None] * len(items)
+        always: list[str | None] = [None] * len(items)
         for a, b, n in SequenceMatcher(None, wrapper.items, items, False).get_matching_blocks():
-            use[b:b + n] = wanted[a:a + n]
+            use[b:b + n], always[b:b + n] = wanted[a:a + n], shared[a:a + n]
         begins = [starts[j] for j in joined]
         within = any(main for main, _ in own_article)
         flags = []
         for k, (symbol, (main, other)) in enumerate(zip(form, own_article)):
-            said = use[bisect_right(begins, k) - 1]
-            flags.append(symbol == "#" and not other and (said if said is not None else main == within))
+            item = bisect_right(begins, k) - 1
+            said = use[item]
+            flags.append((symbol == "#" and not other and (said if said is not None else main == within),
+                          None if within else always[item]))
         if len(known) > 20_000:
             known.clear()
         known[form] = flags
-    return "\n\n".join(text for (_, text), use in zip(page, known[form]) if use)
+    return "\n\n".join(text for (_, text), (use, always) in zip(page, known[form]) if use and text != always)
 
 
 def _infer(batches):
@@ -220,6 +237,7 @@ def _infer(batches):
         for host, html in zip(rows["host"], rows["html"]):
             if page := tokens(html):
                 own = page_wrapper(page)[0]
+                own.pages = [page_fingerprint(page)]
                 found[host] = found[host].align(own) if host in found else own
     yield pd.DataFrame([(h, _dump(w)) for h, w in found.items()], columns=["host", "wrapper"])
 

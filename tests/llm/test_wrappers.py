@@ -47,5 +47,20 @@ def test_articles_with_clutter(spark):
     assert main_texts(pages.limit(0)).count() == 0
 
 
+def texts_of(spark, *htmls):
+    rows = [(i, "http://h.org/", html) for i, html in enumerate(htmls)]
+    found = main_texts(spark.createDataFrame(rows, "page_id int, url string, html string").repartition(2)).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_only_texts_that_distinct_pages_share_are_boilerplate(spark):
+    bodies = [f"<div><h1>t{i}</h1><p>a{i}</p></div>" for i in range(12)]
+    plain = [f"t{i}\n\na{i}" for i in range(12)]
+    quoted = bodies[0].replace("</div>", "<blockquote>q</blockquote></div>")
+    assert texts_of(spark, quoted, *bodies[1:]) == [plain[0] + "\n\nq", *plain[1:]]
+    assert texts_of(spark, *(f"<nav>{i}</nav>{bodies[0]}" for i in range(12))) == [plain[0]] * 12
+    assert texts_of(spark, *(b + "<pre>always</pre>" for b in bodies)) == plain
+
+
 def test_unseen_form_is_read_by_its_own_marks():
     assert extract(page("<main><p>a</p><table><tr><td>b</table></main>"), Wrapper(["#"], [None]), {}) == "a\n\nb"
