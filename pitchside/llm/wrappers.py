@@ -9,10 +9,11 @@ optional, a single piece that the other one repeats joins its group, and texts t
 Every task folds its pages into one wrapper per host, and these partial wrappers are aligned with each other in
 the same way, so a host with a third of all pages takes no longer than its share of each task.
 
-The article is what the wrapper has inside ``article`` or ``main``, or everything if it has neither. Menus,
+A host's pages with an ``article`` or ``main`` and those with neither have wrappers of their own. The article is
+what the wrapper has inside these elements, or everything if it has neither. Menus,
 headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out wherever they
-are, and outside an ``article`` also texts that are the same on all of the host's pages, if at least ``AGREE``
-of these differ in the rest.
+are, and without an ``article`` also texts that are the same on all such pages of the host, if at least
+``AGREE`` of these differ in the rest.
 
 Rows and values: NULL and empty pages have an empty text, and pages without a URL share one wrapper. Pages that
 end early are read as far as they go. Repeated rows are extracted alike. The result has fixed columns.
@@ -201,9 +202,16 @@ def page_fingerprint(page: list[tuple[str, str]]) -> str:
     return blake2b("\n".join(texts).encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
 
+def has_main(page: list[tuple[str, str]]) -> bool:
+    return any(symbol.partition(".")[0] in MAIN for symbol, _ in page)
+
+
 def extract(html: str | None, wrapper: Wrapper, known: dict) -> str:
     """The article's blocks, joined by blank lines. ``known`` keeps alignments for pages of the same form."""
-    page = tokens(html)
+    return article_text(tokens(html), wrapper, known)
+
+
+def article_text(page: list[tuple[str, str]], wrapper: Wrapper, known: dict) -> str:
     if not page:
         return ""
     form = tuple(s for s, _ in page)
@@ -230,16 +238,17 @@ def extract(html: str | None, wrapper: Wrapper, known: dict) -> str:
 
 
 def _infer(batches):
-    """One partial wrapper for each host in a task."""
+    """Partial wrappers for each host in a task: of its pages with a main element, and of the others."""
     import pandas as pd
-    found: dict[str, Wrapper] = {}
+    found: dict[tuple[str, bool], Wrapper] = {}
     for rows in batches:
         for host, html in zip(rows["host"], rows["html"]):
             if page := tokens(html):
                 own = page_wrapper(page)[0]
-                own.pages = [page_fingerprint(page)]
-                found[host] = found[host].align(own) if host in found else own
-    yield pd.DataFrame([(h, _dump(w)) for h, w in found.items()], columns=["host", "wrapper"])
+                key = host, has_main(page)
+                own.pages = [] if key[1] else [page_fingerprint(page)]
+                found[key] = found[key].align(own) if key in found else own
+    yield pd.DataFrame([(*key, _dump(w)) for key, w in found.items()], columns=["host", "main", "wrapper"])
 
 
 def _dump(w: Wrapper) -> str:
@@ -251,13 +260,15 @@ def _merge(rows):
     first, *rest = (Wrapper(*json.loads(x)) for x in sorted(rows["wrapper"]))
     for other in rest:
         first = first.align(other)
-    return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [_dump(first)]})
+    return pd.DataFrame({"host": rows["host"].iloc[:1], "main": rows["main"].iloc[:1], "wrapper": [_dump(first)]})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` for the rows' ``host`` and ``html``."""
-    partial = pages.select("host", "html").mapInPandas(_infer, "host string, wrapper string")
-    return materialise(partial.groupBy("host").applyInPandas(_merge, "host string, wrapper string"), "wrappers")
+    """``host``, ``main_wrapper`` (for pages with a main element) and ``plain_wrapper`` for the rows' ``host`` and ``html``."""
+    schema = "host string, main boolean, wrapper string"
+    merged = pages.select("host", "html").mapInPandas(_infer, schema).groupBy("host", "main").applyInPandas(_merge, schema)
+    return materialise(merged.groupBy("host").agg(F.max(F.when(F.col("main"), F.col("wrapper"))).alias("main_wrapper"),
+                                                  F.max(F.when(~F.col("main"), F.col("wrapper"))).alias("plain_wrapper")), "wrappers")
 
 
 def main_texts(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -265,17 +276,19 @@ def main_texts(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][^:/]*://([^/?#]+)", 1)), F.lit(""))
     rows = rows.withColumn("host", host)
-    rows = rows.join(infer_wrappers(rows), "host", "left").select("page_id", "url", "html", "wrapper")
+    rows = rows.join(infer_wrappers(rows), "host", "left").select("page_id", "url", "html", "main_wrapper", "plain_wrapper")
 
     def run(batches):
         import pyarrow as pa
         wrappers: dict[str, tuple[Wrapper, dict]] = {}
         for batch in batches:
             texts = []
-            for html, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist()):
+            for html, *choice in zip(*(batch.column(c).to_pylist() for c in ("html", "plain_wrapper", "main_wrapper"))):
+                page = tokens(html)
+                wrapper = choice[has_main(page)]
                 if wrapper is not None and wrapper not in wrappers:
                     wrappers[wrapper] = Wrapper(*json.loads(wrapper)), {}
-                texts.append(extract(html, *wrappers[wrapper]) if wrapper is not None else "")
+                texts.append(article_text(page, *wrappers[wrapper]) if wrapper is not None else "")
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 

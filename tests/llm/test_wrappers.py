@@ -62,5 +62,13 @@ def test_only_texts_that_distinct_pages_share_are_boilerplate(spark):
     assert texts_of(spark, *(b + "<pre>always</pre>" for b in bodies)) == plain
 
 
+def test_pages_with_and_without_an_article_on_one_host(spark):
+    table = "<table><tr><td>c<td>d</table>"
+    pages = ["<article><h1>t</h1><p>a<p>b</article>", f"<div>{table}</div>", f"<article>{table}</article>"]
+    expected = ["t\n\na\n\nb", "c\n\nd", "c\n\nd"]
+    assert texts_of(spark, *pages[:2]) == expected[:2]
+    assert texts_of(spark, *pages) == expected
+
+
 def test_unseen_form_is_read_by_its_own_marks():
     assert extract(page("<main><p>a</p><table><tr><td>b</table></main>"), Wrapper(["#"], [None]), {}) == "a\n\nb"
