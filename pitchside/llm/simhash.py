@@ -260,8 +260,13 @@ def simhash_components(documents: DataFrame, words: int = 4, distance: int = 4,
 
 def keep_one_per_component(documents: DataFrame, words: int = 4, distance: int = 4, *, partitions: int = 5,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with the smallest id of each component, with all their columns."""
-    found = simhash_components(documents, words, distance, partitions=partitions, id_col=id_col, text_col=text_col)
-    kept = materialise(found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                       .select(F.col("doc_id").alias("kept_document")).distinct(), "kept-documents")
-    return documents.join(kept, documents[id_col].eqNullSafe(kept["kept_document"]), "left_semi")
+    """One document of each component, with all its columns: that with the smallest id. NULL ids come last, and of
+    documents that repeat the smallest id only one stays."""
+    number = "n" * (1 + max(map(len, documents.columns)))  # longer than any other column's name
+    # Numbers hold only for rows that are stored.
+    rows = materialise(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    order = F.struct(F.isnull(id_col).alias("last"), F.col(id_col).alias("id"), F.col(number).alias("number"))
+    found = simhash_components(rows.select(order.alias("place"), F.col(text_col).alias("text")), words, distance,
+                               partitions=partitions, id_col="place")
+    kept = materialise(found.where("doc_id.number = component_id.number").select(F.col("doc_id.number").alias(number)), "kept-documents")
+    return rows.join(kept, number, "left_semi").drop(number)

@@ -62,6 +62,15 @@ def test_components_of_texts(spark):
     assert simhash_components(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_component(spark):
+    a, b, c = ("".join(f"{x}{i} " for i in range(40)) for x in "abc")
+    rows = [(1, a, 0), (1, a, 1), (1, a, 1), (1, b, 2), (2, b, 3), (None, a, 4), (None, c, 5), (None, c, 5), (3, a, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(3)
+    kept = keep_one_per_component(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.text, r.doc_id) for r in kept.collect()), key=str) == [(a, 1), (b, 1), (c, None)]
+
+
 @pytest.mark.parametrize("partitions, block", [(5, 4096), (5, 16), (4, 16)])
 def test_no_link_is_lost(spark, monkeypatch, partitions, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
