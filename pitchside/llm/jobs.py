@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import decontamination, exact_dedup, mixing, passages, sharding, simhash, token_files, toxicity, warc, wrappers
+from pitchside.llm import decontamination, exact_dedup, merkle, mixing, passages, ranked_search, sharding, simhash, token_files, toxicity, vector_search, warc, wrappers
 from pitchside.llm.storage import materialise
 
 SHARDS = 24
@@ -97,3 +97,29 @@ def run_benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
                         "longest_hit")
+
+
+def run_dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle proof for every document, checked after a seventh of the rows got a wrong ``n_chars``."""
+    documents = read(spark, base_dir, "documents")
+    wrong = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaf = merkle.leaf_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")])
+    n_chars = F.when(wrong, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    received = merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    hashed = documents.select("doc_id", "lang", leaf.alias("leaf"), F.when(wrong, received).alias("received"))
+    proofs = merkle.dataset_manifest(hashed, id_col="doc_id", group_col="lang", digest_col="leaf",
+                                     carry={"received": F.coalesce("received", "leaf")})
+    checked = proofs.withColumn("folded_root", merkle.folded_root("received", "siblings", "sides"))
+    return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def run_ranked_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that score highest for every benchmark item."""
+    return ranked_search.ranked_documents(read(spark, base_dir, "benchmark"), read(spark, base_dir, "documents"), k=50)
+
+
+def run_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest rows of ``embeddings`` for every row whose id is divisible by 20."""
+    vectors = read(spark, base_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
