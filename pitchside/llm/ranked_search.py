@@ -35,9 +35,9 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: The bytes of a text with A-Z lower-cased and blanks for all that is no term.
 BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: Distinct (document, term) pairs of a segment, about; a longer document still has a segment to itself.
-SEGMENT = 2_000_000
+SEGMENT = 1_000_000
 #: Bytes of text to split at a time.
-TEXTS = 8_000_000
+TEXTS = 4_000_000
 #: Distinct terms of an item block, about, and blocks that are sent to all tasks at a time.
 BLOCK, BLOCKS = 500_000, 4
 #: Ranges of documents that a search opens at a time.
@@ -111,7 +111,7 @@ class Treap:
     def __init__(self, row_bits: int, column_bits: int, top: int, quarters: list[bytes], drops: list[bytes]):
         self.row_bits, self.column_bits = row_bits, column_bits
         # Each level ends with an empty cell, which stands for all cells that hold nothing.
-        self.greatest = [np.array([top, 0], np.int64)]
+        self.greatest = [np.array([top, 0], np.int32)]
         self.quarters, self.first = [], []
         for held, fall in zip(quarters, drops):
             held = np.frombuffer(held + b"\0", np.uint8)
@@ -119,8 +119,8 @@ class Treap:
             count = int(below.sum())
             fall = np.frombuffer(fall, f"u{len(fall) // count}")
             self.quarters.append(held)
-            self.first.append(np.cumsum(below) - below)
-            self.greatest.append(np.append(np.repeat(self.greatest[-1], below) - fall, 0))
+            self.first.append(np.cumsum(below, dtype=np.int32) - below)
+            self.greatest.append(np.append(np.repeat(self.greatest[-1], below) - fall.astype(np.int32), np.int32(0)))
 
     def halve(self, depth: int, cells: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cells one level deeper, in the rows ``rows``, and the first documents of their ranges."""
@@ -193,6 +193,15 @@ def _segment(parts: list, documents: int, terms: int) -> pa.RecordBatch:
                                       ["ids", "terms", "holders", "document_bits", "term_bits", "top", "quarters", "drops"])
 
 
+def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a partition have terms, and how many terms they have."""
+    held = terms = 0
+    for batch in (part for whole in batches for part in _slices(whole)):
+        _, owner = _split(batch["text"])
+        held, terms = held + int(np.count_nonzero(np.diff(owner, prepend=-1))), terms + len(owner)
+    yield pa.RecordBatch.from_pydict({"held": [held], "terms": [terms]})
+
+
 def _index(documents: int, terms: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, pairs = [], 0
@@ -244,9 +253,8 @@ def _search(k: int):
 def build_index(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, int]:
     """The index of ``documents``, a row for each segment, and the number of documents that have terms."""
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    length = F.regexp_count("text", F.lit(TERM))
-    held, terms = texts.select(length.alias("n")).where("n > 0").agg(F.count(F.lit(1)), F.sum("n")).first()
-    return materialise(texts.mapInArrow(_index(held, terms or 0), INDEX), "term-index"), held
+    held, terms = texts.select("text").mapInArrow(_lengths, "held long, terms long").agg(F.sum("held"), F.sum("terms")).first()
+    return materialise(texts.mapInArrow(_index(held or 0, terms or 0), INDEX), "term-index"), held or 0
 
 
 def ranked_documents(items: DataFrame, documents: DataFrame, *, k: int = 50, item_id_col: str = "item_id", item_text_col: str = "text",
