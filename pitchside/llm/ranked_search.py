@@ -57,9 +57,10 @@ def impacts(counts: np.ndarray, lengths: np.ndarray, documents: int, terms: int)
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All terms of some texts in order, and which text each belongs to."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    data = pa.py_buffer((data.to_pybytes() if data else b"").translate(BYTES))
-    words = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, data], offset=texts.offset))
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int64, len(texts) + 1, texts.offset * 8)
+    data = data[ends[0]:ends[-1]].to_pybytes().translate(BYTES) if data else b""
+    words = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(data)]))
     owner = pc.list_parent_indices(words).to_numpy()
     words = words.flatten()
     full = pc.greater(pc.binary_length(words), 0)
@@ -218,6 +219,7 @@ def _index(documents: int, terms: int):
             if pairs >= SEGMENT:
                 yield _segment(parts, documents, terms)
                 parts, pairs = [], 0
+                pa.default_memory_pool().release_unused()
         if parts:
             yield _segment(parts, documents, terms)
     return run
