@@ -35,7 +35,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: The bytes of a text with A-Z lower-cased and blanks for all that is no term.
 BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: Distinct (document, term) pairs of a segment, about; a longer document still has a segment to itself.
-SEGMENT = 1_000_000
+SEGMENT = 500_000
 #: Bytes of text to split at a time.
 TEXTS = 4_000_000
 #: Distinct terms of an item block, about, and blocks that are sent to all tasks at a time.
