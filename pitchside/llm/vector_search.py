@@ -32,8 +32,8 @@ from pitchside.llm.storage import materialise
 DIRECTIONS = 64
 #: Rows of a block and queries of a group, at most about.
 BLOCK = 131_072
-#: Rows that are worth a task of their own.
-LEAST = 8_192
+#: Rows of a block and queries of a group, at least about, when there are tasks to spare.
+LEAST, ASKED = 32_768, 1_024
 #: Radii as multiples of the vectors' length: from the first, each wider by the same factor, to the largest distance there is.
 RADII = 0.25 * 1.08 ** np.arange(29)
 #: Steps that a window widens at a time until k rows are known.
@@ -73,13 +73,13 @@ class Block:
         """For each query the positions of its ``k`` best rows that were found, and their scores."""
         norms = np.linalg.norm(vectors, axis=1)
         projected = self.directions[:, :-1] @ (vectors / norms[:, None]).T
-        steps = {}
+        steps, step = {}, 0
         found = []
         for i, (own, vector) in enumerate(zip(ids, vectors)):
             hits, open_ = np.zeros(len(self.ids), np.int64), self.ids != own
             rows, scores = np.empty(0, np.int64), np.empty(0)
             begin = end = np.zeros(len(self.order), int)  # what the windows held so far
-            step = 0
+            step = max(0, step - STRIDE)  # most queries end with a similar radius
             while True:
                 if step not in steps:
                     steps[step] = self.windows(projected, step)
@@ -93,7 +93,7 @@ class Block:
                 open_[fresh] = False
                 rows = np.concatenate([rows, fresh])
                 scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors[fresh], vector)])
-                if step >= len(RADII):  # the windows held every row
+                if step == len(RADII):  # the windows held every row
                     break
                 if len(rows) < k:
                     step = min(step + STRIDE, len(RADII))
@@ -113,6 +113,7 @@ def _search_block(k: int, miss: float):
         out = []
         if len(rows) and len(queries):
             block = Block(rows["id"].to_numpy(), np.stack(rows["vector"]).astype(float), float(rows["length"].iloc[0]), miss)
+            queries = queries.sort_values(["id", "query"])
             for at in range(0, len(queries), 1024):
                 some = queries.iloc[at:at + 1024]
                 for number, own, (best, scores) in zip(some["query"], some["id"], block.search(
@@ -125,7 +126,8 @@ def _search_block(k: int, miss: float):
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = F.col("vector")
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    return (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    stored = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
+    return (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(stored).alias("vector"))
             .where(F.col("id").isNotNull() & vector.isNotNull() & ~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0))
             .withColumn("dims", F.size("vector")))
 
@@ -138,10 +140,11 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, *, k: int = 20, miss
     vectors = materialise(_usable(vectors, id_col, vector_col), "vectors")
     queries = materialise(_usable(queries, id_col, vector_col).withColumn("query", F.monotonically_increasing_id()), "query-vectors")
     n, most = vectors.count(), queries.count()
-    blocks = max(-(-n // BLOCK), min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // LEAST)), 1)
-    groups = max(-(-most // BLOCK), 1)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(-(-n // BLOCK), min(tasks, -(-n // LEAST)), 1)
+    groups = max(-(-most // BLOCK), min(-(-tasks // blocks), -(-most // ASKED)), 1)
 
-    lengths = vectors.groupBy("dims").agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).alias("length"))
+    lengths = vectors.groupBy("dims").agg(F.max(F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x))).alias("length"))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     held = vectors.join(lengths, "dims").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("group", every(groups))
     asked = queries.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(groups)).cast("int")).withColumn("block", every(blocks))
