@@ -22,6 +22,7 @@ Columns besides those named are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ BLOCK, BLOCKS = 500_000, 4
 #: Ranges of documents that a search opens at a time.
 BEAM = 512
 
-INDEX = ("ids array<long>, terms array<string>, holders array<int>, document_bits int, term_bits int, top int, "
+INDEX = ("ids array<long>, terms string, holders binary, document_bits int, term_bits int, top int, "
          "quarters array<binary>, drops array<binary>")
 FOUND = "item long, item_id long, doc_id long, score long"
 
@@ -187,10 +188,12 @@ def _segment(parts: list, documents: int, terms: int) -> pa.RecordBatch:
     rank[frequent] = np.arange(len(frequent))
     bits = [max(1, int(n - 1).bit_length()) for n in (len(ids), len(frequent))]
     top, quarters, drops = grow_treap(rank[rows], columns, values, bits[1], bits[0])
-    row = [ids.take(pa.array(order)), words.dictionary.take(pa.array(frequent)).cast(pa.string()), pa.array(holders[frequent], pa.int32())]
-    listed = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in row]
+    ids = ids.take(pa.array(order))
+    terms = " ".join(words.dictionary.take(pa.array(frequent)).to_pylist())
+    row = [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([terms]),
+           pa.array([holders[frequent].astype(np.int32).tobytes()])]
     blobs = [pa.array([[x.tobytes() for x in level]], pa.list_(pa.binary())) for level in (quarters, drops)]
-    return pa.RecordBatch.from_arrays([*listed, *[pa.array([x], pa.int32()) for x in (*bits, top)], *blobs],
+    return pa.RecordBatch.from_arrays([*row, *[pa.array([x], pa.int32()) for x in (*bits, top)], *blobs],
                                       ["ids", "terms", "holders", "document_bits", "term_bits", "top", "quarters", "drops"])
 
 
@@ -225,6 +228,23 @@ def _index(documents: int, terms: int):
     return run
 
 
+def _known(segment: dict[str, pa.Scalar], asked: pa.Array) -> np.ndarray:
+    """The rows of some terms in a segment's grid, -1 for those it lacks."""
+    held = pc.ascii_split_whitespace(pa.array([segment["terms"].as_py()])).flatten()
+    return pc.fill_null(pc.index_in(asked, value_set=held), -1).to_numpy()
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of each segment hold each of the terms of a block that it has."""
+    for batch in batches:
+        for i in range(len(batch)):
+            segment = {name: batch[name][i] for name in batch.schema.names}
+            asked = segment["asked"].values
+            rows = _known(segment, asked)
+            held = np.frombuffer(segment["holders"].as_py(), np.int32)[rows[rows >= 0]]
+            yield pa.RecordBatch.from_arrays([asked.filter(pa.array(rows >= 0)), pa.array(held, pa.int64())], ["term", "df"])
+
+
 def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = {}
@@ -234,7 +254,7 @@ def _search(k: int):
                 treap = Treap(*[segment[x].as_py() for x in ("term_bits", "document_bits", "top", "quarters", "drops")])
                 ids, items = segment["ids"].values, segment["items"].values
                 terms = pc.struct_field(items, "terms")
-                rows = pc.fill_null(pc.index_in(pc.struct_field(terms.flatten(), "term"), value_set=segment["terms"].values), -1).to_numpy()
+                rows = _known(segment, pc.struct_field(terms.flatten(), "term"))
                 weights = pc.struct_field(terms.flatten(), "weight").to_numpy()
                 ends = np.cumsum(pc.list_value_length(terms).to_numpy())
                 for item, item_id, a, b in zip(pc.struct_field(items, "item").to_pylist(), pc.struct_field(items, "item_id").to_pylist(), [0, *ends], ends):
@@ -259,6 +279,16 @@ def build_index(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
     return materialise(texts.mapInArrow(_index(held or 0, terms or 0), INDEX), "term-index"), held or 0
 
 
+def _with_blocks(index: DataFrame, packed: DataFrame, blocks: int, function, schema: str) -> DataFrame:
+    """Applies ``function`` to every segment with every block; a few blocks of bounded size are broadcast at a time."""
+    results = []
+    for first in range(0, blocks, BLOCKS):
+        some = list(range(first, min(first + BLOCKS, blocks)))
+        pairs = index.withColumn("block", F.explode(F.lit(some))).join(F.broadcast(packed.where(F.col("block").isin(some))), "block")
+        results.append(pairs.mapInArrow(function, schema))
+    return reduce(DataFrame.union, results)
+
+
 def ranked_documents(items: DataFrame, documents: DataFrame, *, k: int = 50, item_id_col: str = "item_id", item_text_col: str = "text",
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every item its ``k`` documents with the highest scores above 0: ``item_id``, ``rank`` from 1, ``doc_id``, ``score``.
@@ -270,18 +300,15 @@ def ranked_documents(items: DataFrame, documents: DataFrame, *, k: int = 50, ite
     asked = items.select(F.col(item_id_col).cast("long").alias("item_id"), terms.alias("terms"), F.monotonically_increasing_id().alias("item"))
     asked = asked.select("item", "item_id", F.explode("terms").alias("term"))
     asked = materialise(asked, "item-terms")
-    holders = (index.select(F.explode(F.arrays_zip("terms", "holders")).alias("x")).select(F.col("x.terms").alias("term"), "x.holders")
-               .join(asked.select("term").distinct(), "term").groupBy("term").agg(F.sum("holders").alias("df")))
-    weight = F.floor(1000 * F.log((2 * F.lit(count) + 2) / (2 * F.col("df") + 1))).cast("long")
     blocks = max(1, -(-asked.count() // BLOCK))
-    packed = materialise(asked.join(holders, "term").groupBy("item", "item_id").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("terms"))
-                         .groupBy(F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int").alias("block"))
-                         .agg(F.collect_list(F.struct("item", "item_id", "terms")).alias("items")), "item-blocks")
-    found = None
-    for first in range(0, blocks, BLOCKS):
-        some = list(range(first, min(first + BLOCKS, blocks)))
-        pairs = index.drop("holders").withColumn("block", F.explode(F.lit(some))).join(F.broadcast(packed.where(F.col("block").isin(some))), "block")
-        part = pairs.mapInArrow(_search(k), FOUND)
-        found = part if found is None else found.union(part)
+    in_block = lambda key: F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block")
+
+    terms = materialise(asked.select("term").distinct().groupBy(in_block("term")).agg(F.collect_list("term").alias("asked")), "term-blocks")
+    holders = _with_blocks(index.select("terms", "holders"), terms, blocks, _holders, "term string, df long")
+    holders = holders.groupBy("term").agg(F.sum("df").alias("df"))
+    weight = F.floor(1000 * F.log((2 * F.lit(count) + 2) / (2 * F.col("df") + 1))).cast("long")
+    packed = (asked.join(holders, "term").groupBy("item", "item_id").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("terms"))
+              .groupBy(in_block("item")).agg(F.collect_list(F.struct("item", "item_id", "terms")).alias("items")))
+    found = _with_blocks(index.drop("holders"), materialise(packed, "item-blocks"), blocks, _search(k), FOUND)
     best = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
