@@ -8,13 +8,18 @@ ordered segments that are processed in parallel, each starting from the ratings
 carried over from the previous one.
 
 The carried ratings are found by Newton's method. Every segment inside a pool also
-returns how its end ratings respond to its start ratings (one matrix). When
-a start changes, the following starts are corrected through the matrices at once,
-so a change crosses the whole pool in one round. The error squares with each round:
-about five rounds reach floating-point accuracy, however many segments a pool spans.
-Segments in which a pool begins are exact at once and take part in the first round only.
-
-Matrices are combined in one task per pool. The ratings at the start of each segment
+returns how its end ratings respond to its start ratings. When a start changes, the
+following starts are corrected with these responses at once, so a change crosses the
+whole pool in one round. A few rounds reach floating-point accuracy, however many
+segments a pool spans. Segments in which a pool begins are exact at once and take part
+in the first round only.
+
+A team's end rating responds to the start ratings of the teams it played, of those these
+had played, and so on, with shares that add up to 1. Only shares of ``LEAST_SHARE`` or more are
+kept, so a segment's response grows with the teams that play in it, whatever the
+size of the pool. What is left out costs a round more, not accuracy.
+
+Responses are combined in one task per pool. The ratings at the start of each segment
 (8 bytes for each team of its first pool) go to all tasks: they grow with the number
 of segments and teams, not with the number of matches.
 
@@ -27,6 +32,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -39,11 +45,19 @@ from pitchside.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
+RESPONSE = np.dtype([("team", "i4"), ("other", "i4"), ("share", "f4")])
+
 ORDER = ["pool", "date", "match_id"]
 NEEDED = ["pool", "date", "match_id", "home_team", "away_team", "home_score", "away_score"]
 
-#: Largest change of a carried rating in the last round. What is left is about its square.
-SETTLED = 1e-6
+#: Largest change of a carried rating in the last round. What is left is a small part of it.
+SETTLED = 1e-7
+
+#: Smallest part of a start rating's change that is followed to an end rating.
+LEAST_SHARE = 1e-4
+
+#: Optional columns with the ratings that the two teams had before the first of the rows.
+STARTS = ["home_start", "away_start"]
 
 
 def rating_columns(ks: Sequence[float]) -> list[tuple[str, str, str, str]]:
@@ -69,22 +83,23 @@ def _rate_rows(ks: tuple[float, ...], start: float, carried):
             if not len(pdf):
                 continue
             rows = [pdf[c].tolist() for c in ("seg", "pool", "home_team", "away_team", "home_score", "away_score")]
+            rows += [pdf[c].tolist() if c in pdf else repeat(start) for c in STARTS]
             found = [([], [], [], []) for _ in ks]
-            for seg, pool, home, away, scored, conceded in zip(*rows):
+            for seg, pool, home, away, scored, conceded, home_start, away_start in zip(*rows):
                 if (seg, pool) != cur:
                     cur = (seg, pool)
                     known = starts.get(cur)
                     ratings = [{} if known is None else dict(zip(names[pool], known[j].tolist())) for j in range(nk)]
                 actual = 1.0 if scored > conceded else (0.5 if scored == conceded else 0.0)
                 for k, current, (pre_h, pre_a, post_h, post_a) in zip(ks, ratings, found):
-                    x, y = current.get(home, start), current.get(away, start)
+                    x, y = current.get(home, home_start), current.get(away, away_start)
                     d = k * (actual - 1.0 / (1.0 + 10.0 ** ((y - x) / 400.0)))
                     current[home], current[away] = x + d, y - d
                     pre_h.append(x)
                     pre_a.append(y)
                     post_h.append(x + d)
                     post_a.append(y - d)
-            out = pdf.drop(columns=["seg"])
+            out = pdf.drop(columns=["seg", *STARTS], errors="ignore")
             for labels, values in zip(columns, found):
                 for label, value in zip(labels, values):
                     out[label] = value
@@ -93,6 +108,26 @@ def _rate_rows(ks: tuple[float, ...], start: float, carried):
     return run
 
 
+def _pass_on(shares: dict[int, dict[int, float]], home: int, away: int, part: float) -> None:
+    """Moves ``part`` of the difference between two teams' dependence on the start ratings from one to the other."""
+    x, y = shares.get(home) or {home: 1.0}, shares.get(away) or {away: 1.0}
+    new_x, new_y = {}, {}
+    for team in x.keys() | y.keys():
+        p, q = x.get(team, 0.0), y.get(team, 0.0)
+        moved = part * (p - q)
+        if p - moved >= LEAST_SHARE:
+            new_x[team] = p - moved
+        if q + moved >= LEAST_SHARE:
+            new_y[team] = q + moved
+    shares[home], shares[away] = new_x, new_y
+
+
+def _packed(shares: dict[int, dict[int, float]]) -> bytes:
+    """(team, team it depends on, share) for all teams that played; a team that kept no share depends on none."""
+    rows = [(team, other, share) for team, own in shares.items() for other, share in (own or {team: 0.0}).items()]
+    return np.array(rows, RESPONSE).tobytes()
+
+
 def _respond(ks: tuple[float, ...], start: float, carried):
     """For each segment, the last pool's ratings at its end and, if that pool began earlier, how they
     respond to the ratings at its start."""
@@ -106,8 +141,8 @@ def _respond(ks: tuple[float, ...], start: float, carried):
                     cur, place = (seg, pool), names.get(pool)
                     if place is not None:
                         known = starts.get(cur)
-                        ratings = known.tolist() if known is not None else [[start] * len(place) for _ in ks]
-                        effects = [np.eye(len(place)) for _ in ks] if known is not None else []
+                        ratings = (starts[pool] if known is None else known).tolist()
+                        responses = [{} for _ in ks] if known is not None else []
                 if place is None:  # a pool inside one segment
                     continue
                 h, a = place[home], place[away]
@@ -117,14 +152,11 @@ def _respond(ks: tuple[float, ...], start: float, carried):
                     e = 1.0 / (1.0 + 10.0 ** ((current[a] - current[h]) / 400.0))
                     current[h] += k * (actual - e)
                     current[a] -= k * (actual - e)
-                    if effects:
-                        effect = effects[j]
-                        change = (effect[h] - effect[a]) * (k * math.log(10.0) / 400.0 * e * (1.0 - e))
-                        effect[h] -= change
-                        effect[a] += change
+                    if responses:
+                        _pass_on(responses[j], h, a, k * math.log(10.0) / 400.0 * e * (1.0 - e))
         if place is not None:
             yield pd.DataFrame({"seg": [cur[0]], "pool": [cur[1]], "ends": [np.array(ratings).tobytes()],
-                                "effects": [np.array(effects, "f4").tobytes() if effects else None]})
+                                "responses": [[_packed(r) for r in responses]]})
 
     return run
 
@@ -133,12 +165,16 @@ def _link(nk: int, following: dict[int, int], carried):
     """Corrected start ratings of a pool's segments, in order."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         starts, new, out = carried.value[1], {}, []
-        for seg, pool, ends, effects in rows.sort_values("seg").itertuples(index=False):
+        for seg, pool, ends, responses in rows.sort_values("seg").itertuples(index=False):
             after = np.frombuffer(ends).reshape(nk, -1)
-            if effects is not None and seg in new:
-                n = after.shape[1]
+            if len(responses) and seg in new:
                 change = new[seg] - starts[seg, pool]
-                after = after + np.einsum("kij,kj->ki", np.frombuffer(effects, "f4").reshape(nk, n, n), change)
+                after = after + change
+                for j, packed in enumerate(responses):
+                    shares = np.frombuffer(packed, RESPONSE)
+                    follow = np.bincount(shares["team"], shares["share"] * change[j][shares["other"]], after.shape[1])
+                    played = np.unique(shares["team"])
+                    after[j][played] += follow[played] - change[j][played]
             if seg in following:
                 new[following[seg]] = after
                 out.append((following[seg], pool, after.tobytes(), float(np.abs(after - starts[following[seg], pool]).max())))
@@ -155,18 +191,21 @@ def _carried_ratings(ordered: DataFrame, ks: tuple[float, ...], start: float):
     if not links:
         return sc.broadcast(({}, {})), 0
     following = {a["seg"]: b["seg"] for a, b in links}
-    teams = (ordered.where(F.col("pool").isin(sorted({b["first"] for _, b in links})))
-             .select("pool", F.explode(F.array("home_team", "away_team")).alias("team"))
-             .groupBy("pool").agg(F.sort_array(F.collect_set("team")).alias("teams")).collect())
-    names = {r["pool"]: {t: i for i, t in enumerate(r["teams"])} for r in teams}
-    starts = {(b["seg"], b["first"]): np.full((len(ks), len(names[b["first"]])), start) for _, b in links}
+    given = STARTS if STARTS[0] in ordered.columns else [F.lit(start)] * 2
+    sides = F.array(*[F.struct(F.col(t).alias("team"), (F.col(s) if isinstance(s, str) else s).alias("start"))
+                      for t, s in zip(("home_team", "away_team"), given)])
+    teams = (ordered.where(F.col("pool").isin(sorted({b["first"] for _, b in links}))).select("pool", F.explode(sides).alias("side"))
+             .groupBy("pool").agg(F.sort_array(F.collect_set("side")).alias("sides")).collect())
+    names = {r["pool"]: {side["team"]: i for i, side in enumerate(r["sides"])} for r in teams}
+    starts = {r["pool"]: np.array([[side["start"] for side in r["sides"]]] * len(ks), float) for r in teams}
+    starts |= {(b["seg"], b["first"]): starts[b["first"]] for _, b in links}
     carried = sc.broadcast((names, starts))
     active, rounds = sorted(following), 0
     inner = [a["seg"] for a, _ in links if (a["seg"], a["last"]) in starts]
     while active:
         rounds += 1
         state = (ordered.where(F.col("seg").isin(active))
-                 .mapInPandas(_respond(ks, start, carried), "seg int, pool int, ends binary, effects binary"))
+                 .mapInPandas(_respond(ks, start, carried), "seg int, pool int, ends binary, responses array<binary>"))
         found = state.groupBy("pool").applyInPandas(_link(len(ks), following, carried),
                                                     "seg int, pool int, ratings binary, change double").collect()
         starts = starts | {(r["seg"], r["pool"]): np.frombuffer(r["ratings"]).reshape(len(ks), -1) for r in found}
@@ -177,7 +216,7 @@ def _carried_ratings(ordered: DataFrame, ks: tuple[float, ...], start: float):
 
 
 def _rows_schema(df: DataFrame, ks) -> T.StructType:
-    fields = [f for f in df.schema.fields if f.name != "seg"]
+    fields = [f for f in df.schema.fields if f.name not in ("seg", *STARTS)]
     for names in rating_columns(ks):
         fields += [T.StructField(n, T.DoubleType()) for n in names]
     return T.StructType(fields)
@@ -199,7 +238,9 @@ def elo_ratings(played: DataFrame, k: float | Sequence[float] = ELO_K, start: fl
     ``played`` holds one row per played match with at least pool, date, match_id,
     home_team, away_team, home_score and away_score; other columns pass through.
     Ratings run per pool in (date, match_id) order; each team starts at ``start``,
-    the home side gains ``k * (actual - expected)`` and the away side loses it.
+    the home side gains ``k * (actual - expected)`` and the away side loses it. To continue an
+    earlier history, the columns ``home_start`` and ``away_start`` hold each team's rating before the
+    first of these rows, the same in all its rows; they are not returned.
     ``segments`` is the session's shuffle partition count unless given.
     """
     ks = tuple(float(x) for x in (k if isinstance(k, Sequence) else [k]))
@@ -209,7 +250,7 @@ def elo_ratings(played: DataFrame, k: float | Sequence[float] = ELO_K, start: fl
     if missing:
         raise ValueError(f"missing columns {missing}")
     ordered = _ordered_segments(played, max(1, segments or int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    carried, rounds = _carried_ratings(ordered.select("seg", *NEEDED), ks, start)
+    carried, rounds = _carried_ratings(ordered.select("seg", *NEEDED, *[c for c in STARTS if c in ordered.columns]), ks, start)
     log.info("carried ratings settled in %d rounds", rounds)
     return ordered.mapInPandas(_rate_rows(ks, start, carried), _rows_schema(ordered, ks))
 

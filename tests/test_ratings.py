@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 
@@ -50,7 +51,6 @@ def test_golden_ratings(spark):
 
 
 def _history(n_matches, teams, pools, seed):
-    import random
     rnd = random.Random(seed)
     rows = []
     for m in range(n_matches):
@@ -166,3 +166,13 @@ def test_rating_changes_are_zero_sum_and_sum_to_final(spark):
         totals[(r.pool, r.away_team)] = totals.get((r.pool, r.away_team), 1500.0) + r.away_change
     _, final = sequential_elo(rows)
     assert totals == pytest.approx(final)
+
+
+def test_large_pool_over_many_segments(spark):
+    rnd = random.Random(8)
+    rows = [(m, 0, dt.date(2000, 1, 1) + dt.timedelta(days=m // 100), *(f"T{t}" for t in rnd.sample(range(20_000), 2)),
+             rnd.randrange(4), rnd.randrange(4)) for m in range(80_000)]
+    want, _ = sequential_elo(rows)
+    got = elo_ratings(spark.createDataFrame(rows, SCHEMA), segments=16).select("match_id", "home_elo", "away_elo").collect()
+    assert len(got) == len(rows)
+    assert max(abs(r.home_elo - want[r.match_id][0]) + abs(r.away_elo - want[r.match_id][1]) for r in got) < 1e-9
