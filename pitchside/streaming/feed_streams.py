@@ -7,10 +7,13 @@ streaming ``dropDuplicates`` on the change key; the final change of a match is
 kept as streaming ``max_by`` state over (recorded_at, change_id), so results do
 not depend on delivery order or batch boundaries.
 
-Standings and ratings are kept current by recomputing, in each micro-batch,
-only the groups the batch touched (a (pool, season) for standings, a pool for
-ratings), from the snapshot merged with every change received so far. Their
-previous content is replaced through a group-replacement log.
+Standings are kept current by differences: keyed state holds the version of each
+match that counts, and a change subtracts the old version and adds the new one, so
+a micro-batch reads only the matches that it changes.
+
+Ratings are kept current by rating, in each micro-batch, the pools the batch touched,
+from the snapshot merged with every change received so far. Their previous content is
+replaced through a group-replacement log.
 """
 
 from __future__ import annotations
@@ -19,19 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchside.functions.scalars import day_start_utc, hour_start_utc, outcome_label, predicted_class, utc_date
-from pitchside.operators.cleaning import PLAYED_COLUMNS, played_results
+from pitchside.functions.scalars import (day_start_utc, hour_start_utc, is_played, match_points, outcome_label,
+                                         predicted_class, utc_date)
+from pitchside.operators.cleaning import PLAYED_COLUMNS, distinct_by_key, played_results
 from pitchside.operators.elo import elo_ratings, final_ratings
 from pitchside.operators.feed import RESULT_COLUMNS, merge_feed
 from pitchside.plans.forecasts import PROBS, forecaster_leaderboard, normalised
 from pitchside.plans.feed import MERGE_RESULT_FEED_SQL
 from pitchside.plans.forecasts import FORECASTER_LEADERBOARD_SQL
 from pitchside.plans.ratings import TEAM_RATING_ROWS_SQL, elo_sql
-from pitchside.plans.results import LEAGUE_STANDINGS_SQL, league_standings
+from pitchside.plans.results import LEAGUE_STANDINGS_SQL, standings_positions
 from pitchside.session import scratch_dir
 from pitchside.sources.schemas import MATCH_FORECASTS, RESULT_FEED
 from pitchside.sources.tables import read_table
-from pitchside.streaming.logs import (BATCH, latest_groups, latest_rows, read_log, run_available, write_batch,
+from pitchside.streaming.logs import (BATCH, latest_groups, latest_rows, path_exists, read_log, run_available, write_batch,
                                       write_groups)
 
 # DuckDB SQL of the final state each stream reaches after the whole input.
@@ -185,7 +189,77 @@ def result_feed_upsert(spark: SparkSession, snapshot: DataFrame, source: str, ou
     return current_results(snapshot, read_log(spark, f"{out}/changes", CHANGE_LOG_SCHEMA))
 
 
-# ---------------------------------------------------------------- group refresh (standings, ratings)
+# ---------------------------------------------------------------- stream_live_standings
+
+#: A version of a match. Of all versions, the largest by the first three columns counts; those of the feed come after
+#: the snapshot's. One that isn't played, or is deleted, doesn't enter the standings and has no values.
+VERSION = ["from_feed", "recorded", "change_id", "played", "pool", "season", "home_team", "away_team", "home_score", "away_score"]
+RECORD = ["played", "won", "drawn", "lost", "goals_for", "goals_against", "goal_diff", "points"]
+
+
+def _match_versions(rows: DataFrame, from_feed: bool) -> DataFrame:
+    """``match_id`` and the columns of VERSION for result rows or feed changes."""
+    counts = F.coalesce(is_played() & (F.lower("op") != "delete" if from_feed else F.lit(True)), F.lit(False))
+    value = lambda column, none: F.when(counts, column).otherwise(F.lit(none))
+    return rows.select(
+        "match_id", F.lit(int(from_feed)).alias("from_feed"), F.unix_micros("recorded_at").alias("recorded"),
+        (F.col("change_id") if from_feed else F.lit(0).cast("long")).alias("change_id"), counts.alias("played"),
+        value(F.col("pool"), 0).alias("pool"), value(F.year("date"), 0).alias("season"),
+        *[value(F.col(c), "").alias(c) for c in ("home_team", "away_team")],
+        *[value(F.col(c), 0).alias(c) for c in ("home_score", "away_score")])
+
+
+def _changed_versions(versions: DataFrame) -> DataFrame:
+    """The version of each match that a batch replaces, with ``sign`` -1, and the one that counts now, with 1.
+
+    The state holds all versions of a match with the time of the batch that brought them, which is the same when a batch
+    is repeated. What counted before this batch is the largest version of earlier ones."""
+    held = versions.withColumn("arrived", F.current_timestamp()).groupBy("match_id").agg(
+        F.collect_set(F.struct(*VERSION, "arrived")).alias("versions"))
+    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
+    both = held.withColumn("now", now).select(F.array_max("versions").alias("new"), F.array_max(
+        F.filter("versions", lambda v: v["arrived"] < F.col("now"))).alias("old"))
+    change = lambda c: F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    signed = lambda sign, name: F.struct(F.lit(sign).alias("sign"), *[F.col(f"{name}.{c}").alias(c) for c in VERSION])
+    return (both.where(~(change("from_feed") & change("recorded") & change("change_id")))
+            .select(F.inline(F.array(signed(-1, "old"), signed(1, "new")))).where("played"))
+
+
+def _record_differences(versions: DataFrame) -> DataFrame:
+    """What signed versions of matches add to the record of each team in its season."""
+    team = lambda own, other: F.struct(F.col(f"{own}_team").alias("team"), F.col(f"{own}_score").alias("gf"), F.col(f"{other}_score").alias("ga"))
+    sides = versions.select("pool", "season", "sign", F.inline(F.array(team("home", "away"), team("away", "home"))))
+    gf, ga = F.col("gf"), F.col("ga")
+    values = [F.lit(1), (gf > ga).cast("int"), (gf == ga).cast("int"), (gf < ga).cast("int"), gf, ga, gf - ga, match_points(gf, ga)]
+    return sides.groupBy("pool", "season", "team").agg(
+        *[F.sum(F.col("sign") * value).cast("long").alias(name) for name, value in zip(RECORD, values)])
+
+
+def live_standings(spark: SparkSession, snapshot: DataFrame, source: str, out: str, checkpoint: str,
+                   max_files: int | None = None) -> DataFrame:
+    """League standings kept current while the feed streams in.
+
+    The snapshot enters the state as a stream of its own when the query first starts. Each batch writes its differences
+    to a log, which ``current_standings`` sums up. The state holds a row for each match: on a cluster, use the RocksDB state store."""
+    seed = f"{out}/snapshot"
+    if not path_exists(spark, f"{checkpoint}/metadata"):
+        distinct_by_key(_match_versions(snapshot, from_feed=False), "match_id").write.mode("overwrite").parquet(seed)
+    from_feed = _match_versions(feed_stream(spark, source, max_files), from_feed=True)
+    changed = _changed_versions(spark.readStream.schema(from_feed.schema).parquet(seed).unionByName(from_feed))
+    run_available(_writer(changed, checkpoint, "update").foreachBatch(
+        lambda df, bid: write_batch(_record_differences(df), f"{out}/differences", bid)))
+    return current_standings(spark, out)
+
+
+def current_standings(spark: SparkSession, out: str) -> DataFrame:
+    """The league table of every season from the differences so far; a team without matches left has no row."""
+    schema = T.StructType([T.StructField("pool", T.IntegerType()), T.StructField("season", T.IntegerType()),
+                           T.StructField("team", T.StringType()), *[T.StructField(c, T.LongType()) for c in RECORD]])
+    total = read_log(spark, f"{out}/differences", schema).groupBy("pool", "season", "team").agg(*[F.sum(c).alias(c) for c in RECORD])
+    return standings_positions(total.where(F.col("played") > 0))
+
+
+# ---------------------------------------------------------------- stream_elo_ratings
 
 def _touched_versions(snapshot: DataFrame, log: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
     """Old and new versions of the matches changed in this batch (old: the merged state
@@ -228,23 +302,10 @@ def _group_refresh(spark: SparkSession, snapshot: DataFrame, source: str, out: s
     run_available(_writer(final_change_stream(spark, source, max_files), checkpoint, "update")
                   .foreachBatch(on_batch))
 
-def _season_groups(df: DataFrame, keep: bool = False) -> DataFrame:
-    with_season = df.withColumn("season", F.year("date"))
-    return with_season if keep else with_season.select("pool", "season")
-
-
 def _pool_groups(df: DataFrame, keep: bool = False) -> DataFrame:
     return df if keep else df.select("pool")
 
 
-STANDINGS_SCHEMA = T.StructType([
-    T.StructField("pool", T.IntegerType()), T.StructField("season", T.IntegerType()),
-    T.StructField("team", T.StringType()), T.StructField("position", T.IntegerType()),
-    *[T.StructField(c, T.LongType()) for c in
-      ("played", "won", "drawn", "lost", "goals_for", "goals_against", "goal_diff", "points")],
-    T.StructField("_marker", T.BooleanType()),
-])
-
 RATINGS_SCHEMA = T.StructType([
     T.StructField("pool", T.IntegerType()), T.StructField("team", T.StringType()),
     T.StructField("rating", T.DoubleType()), T.StructField("matches", T.LongType()),
@@ -252,14 +313,6 @@ RATINGS_SCHEMA = T.StructType([
 ])
 
 
-def live_standings(spark: SparkSession, snapshot: DataFrame, source: str, out: str, checkpoint: str,
-                   max_files: int | None = None) -> DataFrame:
-    """League standings kept current while the feed streams in."""
-    _group_refresh(spark, snapshot, source, out, checkpoint, ["pool", "season"], _season_groups,
-                   league_standings, max_files)
-    return latest_groups(read_log(spark, f"{out}/groups", STANDINGS_SCHEMA), ["pool", "season"])
-
-
 def live_elo_ratings(spark: SparkSession, snapshot: DataFrame, source: str, out: str, checkpoint: str,
                      max_files: int | None = None) -> DataFrame:
     """Current Elo ratings kept up to date while the feed streams in; a correction of

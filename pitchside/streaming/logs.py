@@ -15,6 +15,7 @@ Two read views are provided:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +63,17 @@ def latest_groups(log: DataFrame, groups: list[str]) -> DataFrame:
     return rows.filter(~F.col(MARKER)).drop(MARKER, BATCH)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder that Spark can reach is there."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def run_available(query_builder) -> StreamingQuery:
     """Starts a stream writer with the available-now trigger and waits until every
     available input is processed."""

@@ -127,3 +127,30 @@ def test_live_standings_follow_moved_and_deleted_matches(spark, tmp_path):
     got = {(r.pool, r.season, r.team): (r.played, r.points) for r in run().collect()}
     assert got == {(1, 2021, "A"): (1, 3), (1, 2021, "B"): (1, 0),
                    (1, 2020, "D"): (1, 0), (1, 2020, "E"): (1, 3)}
+
+
+def test_standings_batches_hold_only_changed_matches(spark, tmp_path):
+    import datetime as dt
+    from pitchside.sources.schemas import MATCH_RESULTS, RESULT_FEED
+
+    at = dt.datetime(2021, 1, 1)
+    snap = spark.createDataFrame([(i, 0, dt.date(2020, 5, 1), f"A{i}", f"B{i}", 2, 0, "Cup", None, False, at, None)
+                                  for i in range(50)], MATCH_RESULTS)
+    land, work = tmp_path / "land", tmp_path / "work"
+    args = (str(land / "*"), str(work / "out"), str(work / "cp"))
+
+    def deliver_change(name, *rows):
+        changes = [(c, m, "upsert", 0, dt.date(2020, 5, 1), f"A{m}", f"B{m}", *score, "Cup", at) for c, m, score in rows]
+        spark.createDataFrame(changes, RESULT_FEED).coalesce(1).write.parquet(str(land / name))
+
+    deliver_change("a", (1, 7, (0, 0)))
+    S.live_standings(spark, snap, *args)
+    batches = set(os.listdir(work / "out" / "differences"))
+    deliver_change("b", (2, 8, (0, 1)), (1, 7, (0, 0)))  # the second one is delivered again
+    # The snapshot is in the state by now, so what is passed here no longer matters.
+    table = {r.team: (r.won, r.drawn, r.lost, r.points) for r in S.live_standings(spark, snap.limit(0), *args).collect()}
+    new, = set(os.listdir(work / "out" / "differences")) - batches
+    changed = spark.read.parquet(str(work / "out" / "differences" / new)).collect()
+    assert {r.team: (r.played, r.points) for r in changed} == {"A8": (0, -3), "B8": (0, 3)}
+    assert len(table) == 100
+    assert [table[t] for t in ("A6", "A7", "B7", "A8", "B8")] == [(1, 0, 0, 3), (0, 1, 0, 1), (0, 1, 0, 1), (0, 0, 1, 0), (1, 0, 0, 3)]
