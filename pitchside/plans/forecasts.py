@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.scalars import day_start_utc, outcome_label, percent_label, predicted_class
+from pitchside.functions.scalars import day_start_utc, is_played, outcome_label, percent_label, predicted_class
 from pitchside.functions.scalars import knockout_win_prob as through_prob
 from pitchside.operators.cleaning import distinct_by_key, played_results
 from pitchside.operators.metrics import brier_term, classification_report, log_loss_term
@@ -148,12 +148,12 @@ SELECT forecast_id, CAST(position AS INTEGER) AS position, outcome, probability,
 """
 
 FORECAST_COVERAGE_SQL = f"""
-WITH played AS ({PLAYED_ROWS_SQL}),
+WITH played AS ({PLAYED_ROWS_SQL}), dated AS (SELECT DISTINCT match_id, date FROM match_results),
 f AS (SELECT DISTINCT forecast_id, match_id, forecaster, issued_at, p_away, p_draw, p_home FROM match_forecasts),
-j AS (SELECT f.*, p.date, p.match_id IS NOT NULL AS is_played,
+j AS (SELECT f.*, p.match_id IS NOT NULL AS is_played,
              p_away IS NULL OR p_draw IS NULL OR p_home IS NULL AS missing,
-             p.date IS NOT NULL AND epoch_us(f.issued_at) >= epoch_us(CAST(p.date AS TIMESTAMPTZ)) AS late
-      FROM f LEFT JOIN played p USING (match_id))
+             d.date IS NOT NULL AND epoch_us(f.issued_at) >= epoch_us(CAST(d.date AS TIMESTAMPTZ)) AS late
+      FROM f LEFT JOIN dated d USING (match_id) LEFT JOIN played p USING (match_id))
 SELECT forecaster, count(*) AS forecasts, count(*) FILTER (WHERE late) AS late,
        count(*) FILTER (WHERE missing) AS missing_prob, count(*) FILTER (WHERE NOT is_played) AS unplayed,
        count(*) FILTER (WHERE is_played AND NOT late AND NOT missing) AS usable,
@@ -267,17 +267,17 @@ def run_outcome_long(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_coverage(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     """Per forecaster: forecasts published, how many can be scored, and why the others
     cannot (issued late, a probability missing, match not played; reasons may overlap)."""
-    played = played_results(results, ["match_id", "date"]).withColumn("is_played", F.lit(True))
-    f = distinct_by_key(forecasts, "forecast_id").join(played, "match_id", "left")
+    matches = distinct_by_key(results.select("match_id", "date", is_played().alias("is_played")), "match_id")
+    f = distinct_by_key(forecasts, "forecast_id").join(matches, "match_id", "left")
     late = F.col("date").isNotNull() & (F.col("issued_at") >= day_start_utc("date"))
     missing = ~_has_probs()
-    is_played = F.col("is_played").isNotNull()
-    usable = is_played & ~late & ~missing
+    played = F.coalesce("is_played", F.lit(False))
+    usable = played & ~late & ~missing
     return f.groupBy("forecaster").agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.count(F.when(late, 1)).alias("late"),
         F.count(F.when(missing, 1)).alias("missing_prob"),
-        F.count(F.when(~is_played, 1)).alias("unplayed"),
+        F.count(F.when(~played, 1)).alias("unplayed"),
         F.count(F.when(usable, 1)).alias("usable"),
         F.countDistinct(F.when(usable, F.col("match_id"))).alias("matches_scored"))
 

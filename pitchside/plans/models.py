@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -100,11 +101,12 @@ def evaluation_metrics(scored: DataFrame) -> DataFrame:
     return overall.unionByName(per)
 
 
-def model_path_for(spark: SparkSession, training: DataFrame) -> str:
-    """Folder for the model of this training table and these settings."""
+def model_path_for(spark: SparkSession, training: DataFrame, purpose: str = f"{TEST_SHARE}|{SPLIT_SEED}") -> str:
+    """Folder for the model of this training table and these settings. Models that use the rows in another way than to
+    hold out a random share name their purpose."""
     fp = training.agg(F.count(F.lit(1)).alias("n"),
                       F.sum(F.xxhash64(*training.columns).cast("decimal(38,0)")).alias("h")).first()
-    key = f"{fp['n']}|{fp['h']}|{sorted(MODEL_SETTINGS.items())}|{TEST_SHARE}|{SPLIT_SEED}"
+    key = f"{fp['n']}|{fp['h']}|{sorted(MODEL_SETTINGS.items())}|{purpose}"
     return f"{checkpoint_root(spark)}/outcome-model-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
@@ -117,20 +119,23 @@ def train_and_evaluate(split: DataFrame, model_path: str) -> tuple[PipelineModel
     return model, metrics
 
 
-def trained_model(spark: SparkSession, training: DataFrame) -> PipelineModel:
-    """The saved model of ``training`` if there is one, else a newly fitted and saved one.
+def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model saved at ``path``, or what ``fit`` fits and saves there if there is none.
     A model that is there but can't be read is an error."""
-    path = model_path_for(spark, training)
     try:
         spark.read.text(f"{path}/metadata")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         log.info("no saved model at %s; training", path)
-    else:
-        return load_model(path)
-    model, _ = train_and_evaluate(split_training(training), path)
-    return model
+        return fit()
+    return load_model(path)
+
+
+def trained_model(spark: SparkSession, training: DataFrame) -> PipelineModel:
+    """The model of ``training``, saved or new, fitted on its train rows."""
+    path = model_path_for(spark, training)
+    return load_or_fit(spark, path, lambda: train_and_evaluate(split_training(training), path)[0])
 
 
 def run_train_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,3 +62,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb_sql_on_odd_rows(spark, duck_odd, job, sql):
     assert_matches_sql(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+def test_late_forecasts_of_unplayed_matches_count_as_late(spark):
+    import datetime as dt
+    day = dt.date(2020, 5, 2)
+    results = spark.createDataFrame([(1, day, "A", "B", None, None), (2, None, "A", "B", 1, 0), (3, day, "A", "B", 1, 0)],
+                                    "match_id long, date date, home_team string, away_team string, home_score int, away_score int")
+    forecasts = spark.createDataFrame([(i, i, "x", dt.datetime(2020, 5, 3), 0.2, 0.3, 0.5) for i in (1, 2, 3, 4)],
+                                      "forecast_id long, match_id long, forecaster string, issued_at timestamp, p_away double, p_draw double, p_home double")
+    row = FC.forecast_coverage(forecasts, results).first()
+    assert (row.forecasts, row.late, row.unplayed, row.usable) == (4, 2, 3, 0)
