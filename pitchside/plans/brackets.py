@@ -11,6 +11,8 @@ from pitchside.functions.scalars import ELO_START, expected_score
 from pitchside.operators.brackets import bracket_checks, bracket_slots, knockout_odds, meeting_pairs, odds_table
 from pitchside.operators.cleaning import played_results
 from pitchside.operators.elo import elo_ratings, final_ratings
+from pitchside.operators.feed import merge_feed
+from pitchside.plans.feed import MERGE_RESULT_FEED_SQL
 from pitchside.plans.ratings import PLAYED, TEAM_RATING_ROWS_SQL, elo_sql
 from pitchside.session import scratch_dir
 from pitchside.sources.tables import read_csv, read_table, write_csv
@@ -73,15 +75,35 @@ def knockout_odds_sql(pair_prob_sql: str, max_rounds: int = 6) -> str:
             "FROM allr a JOIN slots s USING (bracket_id, slot)")
 
 
-ELO_PAIR_PROBS_SQL = f"""
-WITH e AS ({elo_sql()}), t AS ({TEAM_RATING_ROWS_SQL}),
+def elo_pair_probs_sql(source: str = "match_results") -> str:
+    return f"""
+WITH e AS ({elo_sql(source=source)}), t AS ({TEAM_RATING_ROWS_SQL}),
 fr AS (SELECT pool, team, arg_max(rating_after, (date, match_id)) AS rating FROM t GROUP BY pool, team),
 sl AS (SELECT s.*, coalesce(fr.rating, {ELO_START}) AS rating FROM slots s LEFT JOIN fr USING (pool, team))
 SELECT a.bracket_id, a.slot AS s, b.slot AS t, 1.0 / (1.0 + pow(10.0, (b.rating - a.rating) / 400.0)) AS p
 FROM sl a JOIN sl b ON a.bracket_id = b.bracket_id AND a.slot < b.slot
 """
 
-BRACKET_ODDS_ELO_SQL = knockout_odds_sql(ELO_PAIR_PROBS_SQL)
+BRACKET_ODDS_ELO_SQL = knockout_odds_sql(elo_pair_probs_sql())
+
+
+def _title_sql(source: str) -> str:
+    return f"""
+SELECT o.bracket_id, s.pool, o.team, coalesce(r.rating, {ELO_START}) AS rating, o.probability AS title
+FROM ({knockout_odds_sql(elo_pair_probs_sql(source))}) o JOIN ({BRACKET_SLOTS_SQL}) s USING (bracket_id, slot)
+LEFT JOIN (WITH e AS ({elo_sql(source=source)}), t AS ({TEAM_RATING_ROWS_SQL})
+           SELECT pool, team, arg_max(rating_after, (date, match_id)) AS rating FROM t GROUP BY pool, team) r
+       ON r.pool = s.pool AND r.team = s.team
+WHERE o.wins = s.first_final_round
+"""
+
+
+TITLE_ODDS_MOVEMENT_SQL = f"""
+WITH merged AS MATERIALIZED ({MERGE_RESULT_FEED_SQL}), b AS ({_title_sql("match_results")}), a AS ({_title_sql("merged")})
+SELECT bracket_id, b.pool, team, b.rating AS rating_before, a.rating AS rating_after,
+       b.title AS title_before, a.title AS title_after
+FROM b JOIN a USING (bracket_id, team)
+"""
 
 
 def odds_table_sql(odds_sql: str) -> str:
@@ -152,3 +174,35 @@ def run_odds_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     brackets = read_table(spark, base_dir, "brackets")
     odds = bracket_odds_elo(brackets, read_table(spark, base_dir, "match_results"))
     return write_leaderboard(odds_table(odds, bracket_slots(brackets)), scratch_dir(spark, "odds_leaderboard"))
+
+
+def title_odds_movement(brackets: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every bracket team's rating and title probability by two states of the results.
+
+    The states are rated in one pass, as pools of their own: pool p becomes 2p before and 2p + 1 after. Only pools
+    that have a bracket are rated."""
+    state_of = lambda pool, state: (F.col(pool) * 2 + F.lit(state)).alias("pool")
+    slots = bracket_slots(brackets)
+    pools = slots.select("pool").distinct()
+    played = [played_results(results, PLAYED).join(pools, "pool", "left_semi") for results in (before, after)]
+    rows = [p.select(state_of("pool", state), *[c for c in PLAYED if c != "pool"]) for state, p in enumerate(played)]
+    ratings = final_ratings(elo_ratings(rows[0].unionByName(rows[1])))
+
+    states = slots.withColumn("state", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        F.struct("bracket_id", "state").alias("bracket_id"), (F.col("pool") * 2 + F.col("state")).alias("pool"),
+        "slot", "team", "first_final_round")
+    titles = (knockout_odds(states, elo_pair_probs(states, ratings)).drop("team")
+              .join(states, ["bracket_id", "slot"]).where(F.col("wins") == F.col("first_final_round"))
+              .join(ratings.select("pool", "team", "rating"), ["pool", "team"], "left"))
+    in_state = lambda value, state: F.max(F.when(F.col("bracket_id.state") == state, value))
+    rating = F.coalesce("rating", F.lit(ELO_START))
+    return titles.groupBy(F.col("bracket_id.bracket_id").alias("bracket_id"), F.shiftright("pool", 1).alias("pool"), "team").agg(
+        in_state(rating, 0).alias("rating_before"), in_state(rating, 1).alias("rating_after"),
+        in_state(F.col("probability"), 0).alias("title_before"), in_state(F.col("probability"), 1).alias("title_after"))
+
+
+def run_title_odds_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the result feed moves ratings and title odds."""
+    results = read_table(spark, base_dir, "match_results")
+    merged = merge_feed(results, read_table(spark, base_dir, "result_feed"))
+    return title_odds_movement(read_table(spark, base_dir, "brackets"), results, merged)

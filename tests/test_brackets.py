@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pitchside.operators.brackets import knockout_odds, meeting_pairs, odds_table
 from pitchside.plans import brackets as BR
 from pitchside.sources.schemas import BRACKETS
+from pitchside.sources.tables import read_table
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
 
@@ -12,6 +13,7 @@ CASES = [
     (BR.run_bracket_slots, BR.BRACKET_SLOTS_SQL),
     (BR.run_bracket_odds_elo, BR.BRACKET_ODDS_ELO_SQL),
     (BR.run_odds_leaderboard, BR.ODDS_LEADERBOARD_SQL),
+    (BR.run_title_odds_movement, BR.TITLE_ODDS_MOVEMENT_SQL),
 ]
 
 
@@ -75,3 +77,10 @@ def test_two_team_bracket_gives_pair_probability(spark):
     pairs = meeting_pairs(slots).withColumn("p", F.lit(0.25))
     got = {r.team: r.probability for r in knockout_odds(slots, pairs).collect()}
     assert got == pytest.approx({"A": 0.25, "B": 0.75})
+
+
+def test_title_odds_stay_without_changes(spark):
+    results = read_table(spark, data_dir("sf0.001"), "match_results")
+    rows = BR.title_odds_movement(read_table(spark, data_dir("sf0.001"), "brackets"), results, results).collect()
+    assert rows and all(r.rating_before == pytest.approx(r.rating_after, abs=1e-9) for r in rows)
+    assert all(r.title_before == pytest.approx(r.title_after, abs=1e-12) for r in rows)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pitchside.operators.outcome_model import load_model, predict_proba
 from pitchside.operators.split import approx_stratified_split, class_test_counts, stratified_split
 from pitchside.plans import models as MD
+from pitchside.plans.results import run_league_standings
+from pitchside.plans.seasons import run_project_season_standings
 from tests.conftest import data_dir
 
 
@@ -108,6 +110,23 @@ def test_score_fixtures_and_knockout_odds(spark, trained):
             assert all(a >= b for a, b in zip(vals, vals[1:]))
 
 
+def test_projected_season_stays_within_what_can_be_won(spark, trained):
+    base, _ = trained
+    rows = run_project_season_standings(spark, base).collect()
+    standings = {(r.pool, r.team): (r.played, r.points) for r in run_league_standings(spark, base).where("season = 2026").collect()}
+    pools = {}
+    for r in rows:
+        assert (r.played, r.points) == standings.pop((r.pool, r.team), (0, 0))
+        assert r.points <= r.expected_points <= r.points + 3 * r.remaining + 1e-9
+        pools.setdefault(r.pool, []).append(r)
+    assert not standings and any(r.remaining for r in rows)
+    for table in pools.values():
+        fixtures = sum(r.remaining for r in table) / 2
+        assert 2 * fixtures - 1e-6 <= sum(r.expected_points - r.points for r in table) <= 3 * fixtures + 1e-6
+        ordered = sorted(table, key=lambda r: (-r.expected_points, r.team))
+        assert [r.position for r in ordered] == list(range(1, len(table) + 1))
+
+
 def test_lift_compares_model_and_ratings_on_the_same_rows(spark):
     rows = [(2, 0.1, 0.2, 0.7, 2, 1600.0, 1500.0), (1, 0.3, 0.4, 0.3, 1, 1500.0, 1500.0), (0, 0.2, 0.2, 0.6, 2, 1450.0, 1500.0)]
     scored = spark.createDataFrame(rows, "result int, p_away double, p_draw double, p_home double, predicted int, "
