@@ -37,8 +37,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.Model:
-    """The classifier, from the labels that are not held out."""
-    return toxicity.train(read(spark, base_dir, "documents"), read(spark, base_dir, "labels").where(~held_out(F.col("doc_id"))))
+    """The classifier, from the documents and labels that are not held out."""
+    return toxicity.train(*[read(spark, base_dir, name).where(~held_out(F.col("doc_id"))) for name in ("documents", "labels")])
 
 
 def run_toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,23 +1,23 @@
 """Scores documents for toxicity with a classifier that is trained by weak supervision.
 
-Voters: the words, and the beginnings of one word or of several, that occur in clearly more toxic than clean
-documents each vote "toxic" where they occur; a few fixed patterns vote as well, and the human label is one more
-voter that may err.
+Voters: the words, and the beginnings of one word or of several, that occur in far more toxic than clean
+documents each vote "toxic" where they occur; a few fixed patterns vote as well. The human label, where there is
+one, is one more voter that may err.
 
-Label model: a document is toxic or clean, unseen, and each voter fires with its own rate in either class.
-Rates and the share of toxic documents are estimated by expectation maximisation. Voters that fire
-together more often than their classes explain, such as a word and its own beginning, say little on top of
-each other, so each is weighted by how correlated it is with the rest.
+Label model: a document is toxic or clean, unseen, and each voter, people included, fires with its own rate in either class.
+Expectation maximisation estimates the rates, how correlated the voters are within the classes (a word and its own
+beginning say little on top of each other), and how far their sum can be trusted. Documents without a label
+take part: the voters label them.
 
 Classifier: a logistic regression on the voters' marks, without the human label, is fitted to the label
-model's posterior, and alone scores texts.
+model's posterior on labelled and unlabelled documents, and alone scores texts.
 
-Everything is fitted on at most about ``sample`` labelled documents, chosen by a hash of their ids; all
-documents are scored, over their whole texts.
+Everything is fitted on at most about ``sample`` labelled and ``unlabelled`` other documents, chosen by a hash of their
+ids; all documents are scored, over their whole texts.
 
 Rows and values: NULL and empty texts have no marks and get the score of a text without any. Rows are scored
-one by one, whatever their ids. Labels that are NULL, or of unknown documents, are ignored. Without
-labelled documents every score is 0.5. Results have fixed columns.
+one by one, whatever their ids. Labels that are NULL, or of unknown documents, are ignored, and
+documents without an id are not learned from. Without labelled documents every score is 0.5. Results have fixed columns.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ STEMS = (4, 5, 6, 7)
 #: Patterns that can be voters: shouting, pleading punctuation, masked letters.
 PATTERNS = (rb"(?:\b[A-Z]{3,}\b\W+){3}", rb"[!?]{3}", rb"[A-Za-z][*@]{2,}[A-Za-z]")
 #: Least number of toxic documents that a voter must occur in, and how many times more often than in clean ones.
-SUPPORT, RATIO = 5, 6.0
+SUPPORT, RATIO = 3, 20.0
 
 
 def stem_marks(stems: list[bytes]) -> set[bytes]:
@@ -80,21 +80,27 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[self.votes(text)].sum(), -500, 500))))
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, human: float = 0.98, rounds: int = 25) -> np.ndarray:
+def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 15) -> np.ndarray:
     """The posterior probability that each document is toxic, from 0/1 ``votes`` (documents x voters) and
-    human ``labels`` that are right with probability ``human``."""
-    posterior = np.where(labels == 1, human, 1 - human)
+    human ``labels``: 1, 0, or -1 where there is none."""
+    labelled, toxic = labels >= 0, labels == 1
+    posterior = np.where(toxic, 0.95, np.where(labelled, 0.02, toxic.sum() / labelled.sum()))
+    usual = votes.mean(axis=0) / 2 + 1e-3
     for _ in range(rounds):
-        size = np.array([(1 - posterior).sum(), posterior.sum()]) + 1
-        rate = (np.array([(1 - posterior) @ votes, posterior @ votes]) + 0.5) / size[:, None]
+        classes = np.array([1 - posterior, posterior])
+        rate = (classes @ votes + usual) / (classes.sum(axis=1)[:, None] + 0.5)
+        # People are taken to be right in nine of ten cases until the other voters tell more.
+        human = ((classes * toxic).sum(axis=1) + (1, 9)) / ((classes * labelled).sum(axis=1) + 10)
         # Correlation that is left within the classes.
-        rest = votes - np.outer(1 - posterior, rate[0]) - np.outer(posterior, rate[1])
+        rest = votes - (classes.T @ rate).astype(votes.dtype)
         spread = np.sqrt((rest ** 2).mean(axis=0)) + 1e-6
         related = np.clip(rest.T @ rest / len(rest) / np.outer(spread, spread), 0, 1)
-        weight = 1 / np.maximum(related.sum(axis=1), 1)
-        fires, silent = np.log(rate[1] / rate[0]), np.log((1 - rate[1]) / (1 - rate[0]))
-        odds = np.log(size[1] / size[0]) + votes @ (weight * (fires - silent)) + (weight * silent).sum()
-        odds += np.where(labels == 1, 1, -1) * np.log(human / (1 - human))
+        evidence = np.log(rate[1] / rate[0]) - np.log((1 - rate[1]) / (1 - rate[0]))
+        total = votes @ (evidence / np.sqrt(np.maximum(related.sum(axis=1), 1)))
+        total /= total.std() + 1e-9
+        trust, base = logistic_regression(total[labelled, None], posterior[labelled], penalty=1e-3)
+        odds = trust * total + base
+        odds += np.where(toxic, np.log(human[1] / human[0]), np.where(labelled, np.log((1 - human[1]) / (1 - human[0])), 0))
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
@@ -129,15 +135,17 @@ def _counted(candidates: set[bytes] | None):
     return run
 
 
-def train(documents: DataFrame, labels: DataFrame, *, sample: int = 20_000, voters: int = 400, id_col: str = "doc_id",
+def train(documents: DataFrame, labels: DataFrame, *, sample: int = 20_000, unlabelled: int = 10_000, voters: int = 400, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "toxic") -> Model:
-    """Fits a :class:`Model` to the documents that ``labels`` marks 0 or 1."""
-    labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("toxic"))
-    share = sample / max(labels.count(), sample)
-    chosen = labels.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
-    # The sample's size is bounded, so every executor can hold its labels.
-    known = materialise(documents.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled")).select(
-        F.col(text_col).cast("binary").alias("text"), "toxic"), "labelled-sample")
+    """Fits a :class:`Model` to ``documents``, of which ``labels`` marks some 0 or 1."""
+    some = lambda column, share: F.pmod(F.xxhash64(column), F.lit(1_000_000)) < int(share * 1_000_000)
+    documents = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id IS NOT NULL")
+    labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    # Both samples are of bounded size, so every executor can hold their ids.
+    chosen = materialise(labels.where(some("id", sample / max(labels.count(), sample))), "chosen-labels")
+    known = materialise(documents.join(F.broadcast(chosen), "id").select("text", "toxic"), "labelled-sample")
+    others = documents.where(some("id", unlabelled / max(documents.count(), unlabelled)))
+    others = others.join(labels, "id", "left_anti").select("text", F.lit(-1).alias("toxic"))
 
     def counts(candidates):
         return (known.mapInPandas(_counted(candidates), "mark binary, clean long, toxic long")
@@ -156,8 +164,8 @@ def train(documents: DataFrame, labels: DataFrame, *, sample: int = 20_000, vote
         for rows in batches:
             yield pd.DataFrame({"votes": [model.votes(t) for t in rows["text"]], "toxic": rows["toxic"]})
 
-    rows = known.mapInPandas(cast, "votes array<int>, toxic int").collect()
-    votes, human = np.zeros((len(rows), len(model.marks) + len(PATTERNS))), np.array([r.toxic for r in rows])
+    rows = known.union(others).mapInPandas(cast, "votes array<int>, toxic int").collect()
+    votes, human = np.zeros((len(rows), len(model.marks) + len(PATTERNS)), np.float32), np.array([r.toxic for r in rows])
     for i, r in enumerate(rows):
         votes[i, r.votes] = 1
     fitted = logistic_regression(votes, label_model(votes, human))

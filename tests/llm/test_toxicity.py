@@ -20,6 +20,23 @@ def test_label_model_finds_a_wrong_label():
     assert ((posterior > 0.5) == truth).mean() > 0.995 > (labels == truth).mean()
 
 
+def test_label_model_labels_unlabelled_documents():
+    rng = np.random.default_rng(1)
+    truth = rng.random(4000) < 0.2
+    votes = np.column_stack([rng.random(4000) < np.where(truth, 0.5, 0.01) for _ in range(10)]).astype(float)
+    labels = np.where(rng.random(4000) < 0.1, truth, -1)
+    assert ((label_model(votes, labels) > 0.5) == truth).mean() > 0.98
+
+
+def test_extra_columns_and_rows_without_ids(spark):
+    rows = [(i if i % 7 else None, "made up grobnik" if i % 4 == 0 else "made up text", 1 - i % 2, "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, labelled string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0), "y") for i in range(0, 400, 2)], "doc_id long, toxic int, text string")
+    model = train(docs, labels)
+    assert remove_toxic(docs, model).where("text LIKE '%grobnik'").count() == 0
+    assert remove_toxic(docs, model).count() == 300
+
+
 def test_learns_from_words_and_beginnings(spark):
     # The insults are made up for the test.
     rng = random.Random(4)
