@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_right
+from collections import Counter
 from difflib import SequenceMatcher
 from hashlib import blake2b
 from html import unescape
@@ -47,11 +48,24 @@ ELSEWHERE = frozenset("head nav header footer aside form button select dialog me
 MARKED = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo complementary
                    cookie cookies disclaimer footer header login menu modal nav navbar navigation newsletter notice notices popup promo
                    related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that may stand beside these in one name, such as "site-footer"; "post-header" names a part of the article.
+BESIDE = frozenset("""area bar block body bottom box button buttons container content footer form global group header inner item items
+                   left link links list main menu page primary reader right secondary section site slot text thread top unit user widget wrap wrapper""".split())
 MAIN = frozenset(("article", "main"))
 #: Distinct pages that must agree in a text before it counts as the host's own.
 AGREE = 10
 
 
+def marks_in(attributes: str) -> set[str]:
+    """The words in an element's class, id and role that mark it as no part of the article."""
+    marks = set()
+    for name in " ".join(ATTRIBUTE.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words <= MARKED | BESIDE:
+            marks |= words & MARKED
+    return marks
+
+
 def tokens(html: str | None) -> list[tuple[str, str]]:
     """Block tags, as (symbol, ""), and texts, as ("#", text), in page order."""
     out, text = [], []
@@ -73,30 +87,35 @@ def tokens(html: str | None) -> list[tuple[str, str]]:
                 if name not in OPEN:
                     out.append(("/" + name, ""))
             else:
-                marks = set(re.findall("[a-z]+", " ".join(ATTRIBUTE.findall(attributes)).lower())) & MARKED if attributes else ()
+                marks = marks_in(attributes) if attributes else ()
                 out.append((".".join([name, *sorted(marks)]), ""))
     end_text()
     return out
 
 
 def regions(symbols: list[str]) -> list[tuple[bool, bool]]:
-    """For each token, whether it is inside a main element and whether inside one that is not the article."""
-    stack, out = [], []
+    """For each token, whether it is inside a main element and whether inside one that is not the article.
+
+    A marked article is a comment or a teaser. A header inside the article is part of it."""
+    stack, out, opened = [], [], Counter()
     main = other = 0
     for symbol in symbols:
         if symbol[0] == "/":
-            if any(name == symbol[1:] for name, _, _ in stack):
-                while True:
-                    name, a, b = stack.pop()
-                    main, other = main - a, other - b
-                    if name == symbol[1:]:
-                        break
+            while opened[symbol[1:]]:
+                name, a, b = stack.pop()
+                main, other = main - a, other - b
+                opened[name] -= 1
+                if name == symbol[1:]:
+                    break
         elif symbol != "#":
-            name, _, marks = symbol.partition(".")
+            name, *marks = symbol.split(".")
             if name not in OPEN:
                 a = name in MAIN
-                b = name in ELSEWHERE and not (name == "header" and main) or bool(marks) and name not in ("html", "body", *MAIN)
+                if main:
+                    marks = [m for m in marks if m != "header"]
+                b = name in ELSEWHERE and not (name == "header" and main) or bool(marks) and name not in ("html", "body", "main")
                 stack.append((name, a, b))
+                opened[name] += 1
                 main, other = main + a, other + b
         out.append((main > 0, other > 0))
     return out

@@ -1,8 +1,9 @@
 """Wrappers and main texts: pages of several forms whose article is known."""
 
 import random
+import time
 
-from pitchside.llm.wrappers import Wrapper, extract, main_texts, page_wrapper, tokens
+from pitchside.llm.wrappers import Wrapper, extract, main_texts, page_wrapper, regions, tokens
 
 # All pages are made up for the test.
 
@@ -72,3 +73,17 @@ def test_pages_with_and_without_an_article_on_one_host(spark):
 
 def test_unseen_form_is_read_by_its_own_marks():
     assert extract(page("<main><p>a</p><table><tr><td>b</table></main>"), Wrapper(["#"], [None]), {}) == "a\n\nb"
+
+
+def test_comment_articles_go_and_parts_of_the_article_stay(spark):
+    article = ("<article><div class='post-header'><h1>t</h1></div><section id='search-history'><p>a</p></section>"
+               "<div class='header'><p>b</p></div><div class='reader-comments'><p>c</p></div></article>")
+    comments = "<article class='comment'><p>d</p></article><article class=comment><p>e</p></article><div class='site-footer'>f</div>"
+    assert texts_of(spark, article + comments) == ["t\n\na\n\nb"]
+    assert texts_of(spark, "<div class='page-header'>g</div><div class='post-header'><h1>t</h1></div><p>a</p>") == ["t\n\na"]
+
+
+def test_deep_pages_take_linear_time():
+    started = time.process_time()
+    assert len(regions(["div"] * 50_000 + ["/div"] * 50_000)) == 100_000
+    assert time.process_time() - started < 2
