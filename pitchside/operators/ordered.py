@@ -11,6 +11,7 @@ stitch the partitions together with a small per-partition summary:
   sorted order; the rows of the same group in earlier partitions are counted from
   the summary and added. Everything stays in the JVM.
 * :func:`running_counts`: running counts of conditions within each group, in the same way.
+* :func:`last_known`: the newest value of the group up to each row, in the same way; the core of an as-of join.
 * :func:`previous_rows_mean`: the mean of a value over the previous ``n`` rows of
   the same group. Each partition is scanned in order with vectorised pandas; the
   last ``n`` rows of a group that continues into the next partition are passed on
@@ -74,6 +75,27 @@ def running_counts(df: DataFrame, group: list[str], order: list[str], flags: dic
             .drop("_pid", *[f"_before_{name}" for name in flags]))
 
 
+def last_known(df: DataFrame, group: list[str], order: list[str], value: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: the last value of ``value`` that is not NULL in the row's group, up to and including this row in
+    ``order``, which must be a total order within the group. NULL where there is none, or where a group key is NULL.
+
+    For an as-of join, put the rows that know a value and the rows that ask for one into one table."""
+    checkpoint_root(df.sparkSession)
+    ranged = (df.repartitionByRange(_partitions(df, partitions), *group, *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy("_pid", *group)
+              .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last"))
+              .select("_pid", *group, F.last("_last", ignorenulls=True).over(earlier).alias("_before")))
+    within = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn(name, F.last(value, ignorenulls=True).over(within))
+            .join(before, ["_pid", *group], "left")
+            .withColumn(name, F.coalesce(name, "_before"))
+            .drop("_pid", "_before"))
+
+
 def _tail_kernel(group: list[str], values: list[str], n: int):
     """Per partition: its first group key and the last ``n`` rows of its last group."""
     def run(batches):
@@ -129,7 +151,7 @@ def _chain_halos(rows, group: list[str], values: list[str], n: int, partitions:
     return halos
 
 
-def _scan_kernel(group: list[str], values: list[str], outs: list[str], n: int, halos_bc):
+def _scan_kernel(group: list[str], values: list[str], outs: list[str], n: int, halos_bc, with_own: bool):
     def run(batches):
         import numpy as np
         import pandas as pd
@@ -152,15 +174,16 @@ def _scan_kernel(group: list[str], values: list[str], outs: list[str], n: int, h
                 work = pd.concat([pre, work], ignore_index=True)
             keys = [work[g] for g in group]
             pos = work.groupby(keys, sort=False).cumcount().to_numpy()
-            count = np.minimum(pos, n).astype("float64")
+            count = np.minimum(pos + with_own, n).astype("float64")
             real = work["_real"].to_numpy(dtype=bool)
             out = pdf.drop(columns=["_pid"])
             for v, o in zip(values, outs):
                 x = work[v].astype("float64")
-                before = x.groupby(keys, sort=False).cumsum() - x
-                old = before.groupby(keys, sort=False).shift(n).fillna(0.0)
+                total = x.groupby(keys, sort=False).cumsum()
+                total = total if with_own else total - x
+                old = total.groupby(keys, sort=False).shift(n).fillna(0.0)
                 with np.errstate(invalid="ignore", divide="ignore"):
-                    mean = (before - old).to_numpy() / count
+                    mean = (total - old).to_numpy() / count
                 out[o] = np.where(count > 0, mean, np.nan)[real]
             last_key = tuple(work[group].iloc[-1])
             same = (work[group] == list(last_key)).all(axis=1)
@@ -170,10 +193,10 @@ def _scan_kernel(group: list[str], values: list[str], outs: list[str], n: int, h
 
 
 def previous_rows_mean(df: DataFrame, group: list[str], order: list[str], values: dict[str, str],
-                       n: int, partitions: int | None = None) -> DataFrame:
+                       n: int, partitions: int | None = None, with_own: bool = False) -> DataFrame:
     """Adds, for each ``value -> output`` pair, the mean of ``value`` over the previous
-    ``n`` rows of the same group in ``order`` (NULL at a group's first row). Values must
-    be non-NULL numbers."""
+    ``n`` rows of the same group in ``order`` (NULL at a group's first row), or, ``with_own``,
+    over the last ``n`` rows up to and including this one. Values must be non-NULL numbers."""
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = _partitions(df, partitions)
@@ -189,4 +212,4 @@ def previous_rows_mean(df: DataFrame, group: list[str], order: list[str], values
     bc = spark.sparkContext.broadcast(_chain_halos(tails, group, vals, n, parts))
     schema = T.StructType([f for f in ranged.schema.fields if f.name != "_pid"]
                           + [T.StructField(o, T.DoubleType()) for o in outs])
-    return ranged.mapInPandas(_scan_kernel(group, vals, outs, n, bc), schema)
+    return ranged.mapInPandas(_scan_kernel(group, vals, outs, n, bc, with_own), schema)
