@@ -13,14 +13,26 @@ from pitchside.plans.results import league_standings
 from pitchside.sources.tables import read_table
 
 SEASON = 2026
+DRAWS = 40_000
+DRAWS_PER_TASK = 2_000
+
+
+def points_so_far(played: DataFrame, season: int) -> DataFrame:
+    """League table rows of the season's played matches."""
+    return league_standings(played.where(F.year("date") == season))
+
+
+def scored_remaining(fixtures: DataFrame, latest: DataFrame, model: PipelineModel, season: int) -> DataFrame:
+    """The season's valid fixtures with the model's probabilities."""
+    return score_fixtures(fixtures.where(F.year(utc_date("kickoff")) == season), latest, model)
 
 
 def project_season_standings(played: DataFrame, fixtures: DataFrame, latest: DataFrame, model: PipelineModel,
                              season: int = SEASON) -> DataFrame:
     """Each pool's projected table of the season (a calendar year, UTC), over all teams that have played or will play."""
-    so_far = (league_standings(played.where(F.year("date") == season))
-              .select("pool", "team", "played", "points", F.lit(0).cast("long").alias("remaining"), F.lit(0.0).alias("expected")))
-    scored = score_fixtures(fixtures.where(F.year(utc_date("kickoff")) == season), latest, model)
+    so_far = points_so_far(played, season).select(
+        "pool", "team", "played", "points", F.lit(0).cast("long").alias("remaining"), F.lit(0.0).alias("expected"))
+    scored = scored_remaining(fixtures, latest, model, season)
     side = lambda team, win: F.struct(F.col(team).alias("team"), (3 * F.col(win) + F.col("p_draw")).alias("expected"))
     to_come = (scored.select("pool", F.inline(F.array(side("home_team", "p_home"), side("away_team", "p_away"))))
                .select("pool", "team", F.lit(0).cast("long").alias("played"), F.lit(0).cast("long").alias("points"),
@@ -36,3 +48,67 @@ def run_project_season_standings(spark: SparkSession, base_dir: str) -> DataFram
     model, latest = model_and_latest_form(spark, base_dir)
     return project_season_standings(played_results(read_table(spark, base_dir, "match_results")),
                                     read_table(spark, base_dir, "fixtures"), latest, model)
+
+
+def _position_shares(seed: int):
+    """Plays a pool's remaining fixtures many times and adds up each team's share of each final position."""
+    def play(key, teams, fixtures):
+        import zlib
+
+        import numpy as np
+        import pandas as pd
+        pool, block = (int(k) for k in key)
+        teams, fixtures = teams.sort_values("team"), fixtures.sort_values("fixture_id")
+        n, at = len(teams), pd.Index(teams["team"])
+        points = np.repeat(teams["points"].to_numpy("int64")[:, None], DRAWS_PER_TASK, axis=1)
+        random = np.random.default_rng(zlib.crc32(f"{seed}|{pool}|{block}".encode()))
+        sides = zip(at.get_indexer(fixtures["home_team"]), at.get_indexer(fixtures["away_team"]), fixtures["p_home"], fixtures["p_draw"])
+        for home, away, p_home, p_draw in sides:
+            u = random.random(DRAWS_PER_TASK)
+            won, drawn = u < p_home, (u >= p_home) & (u < p_home + p_draw)
+            points[home] += 3 * won + drawn
+            points[away] += 3 * ~(won | drawn) + drawn
+        order = np.argsort(-points, axis=0, kind="stable")
+        ranked = np.take_along_axis(points, order, axis=0)
+        place = np.arange(n)[:, None]
+        new = np.vstack([np.ones((1, DRAWS_PER_TASK), bool), ranked[1:] != ranked[:-1]])
+        first = np.maximum.accumulate(np.where(new, place, 0), axis=0)
+        ends = np.vstack([new[1:], np.ones((1, DRAWS_PER_TASK), bool)])
+        last = np.minimum.accumulate(np.where(ends, place, n)[::-1], axis=0)[::-1]
+        # Teams level on points share their positions first..last: add where these begin, subtract behind their end.
+        begin, behind = (order * (n + 1) + first).ravel(), (order * (n + 1) + last + 1).ravel()
+        share = (1.0 / (last - first + 1)).ravel()
+        spread = lambda w: (np.bincount(begin, w, n * (n + 1)) - np.bincount(behind, w, n * (n + 1))).reshape(n, n + 1).cumsum(axis=1)
+        team, position = np.nonzero(spread(np.ones_like(share))[:, :n] > 0.5)
+        return pd.DataFrame({"pool": pool, "team": teams["team"].to_numpy()[team], "position": position + 1,
+                             "share": spread(share)[team, position]})
+    return play
+
+
+def final_positions(teams: DataFrame, remaining: DataFrame, seed: int = 42) -> DataFrame:
+    """Each team's chance of every final position of its pool.
+
+    ``teams`` has pool, team and points so far, ``remaining`` the fixtures with p_home and p_draw. The fixtures are played
+    ``DRAWS`` times, so a chance is off by 0.0025 at most on average; positions that no outcome allows get no row. Draws
+    are dealt in blocks, so that a large pool is played by many tasks; the same rows always give the same result."""
+    blocks = F.explode(F.sequence(F.lit(1), F.lit(DRAWS // DRAWS_PER_TASK))).alias("block")
+    drawn = (teams.select("pool", "team", "points", blocks).groupBy("pool", "block")
+             .cogroup(remaining.select("pool", "fixture_id", "home_team", "away_team", "p_home", "p_draw", blocks).groupBy("pool", "block"))
+             .applyInPandas(_position_shares(seed), "pool int, team string, position int, share double"))
+    return drawn.groupBy("pool", "team", "position").agg((F.sum("share") / DRAWS).alias("probability"))
+
+
+def forecast_final_positions(played: DataFrame, fixtures: DataFrame, latest: DataFrame, model: PipelineModel,
+                             season: int = SEASON) -> DataFrame:
+    """Odds of every final position of the season, over all teams that have played or will play."""
+    remaining = scored_remaining(fixtures, latest, model, season)
+    to_come = remaining.select("pool", F.explode(F.array("home_team", "away_team")).alias("team"), F.lit(0).cast("long").alias("points"))
+    teams = (points_so_far(played, season).select("pool", "team", F.col("points").cast("long").alias("points"))
+             .unionByName(to_come).groupBy("pool", "team").agg(F.sum("points").alias("points")))
+    return final_positions(teams, remaining)
+
+
+def run_forecast_final_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, latest = model_and_latest_form(spark, base_dir)
+    return forecast_final_positions(played_results(read_table(spark, base_dir, "match_results")),
+                                    read_table(spark, base_dir, "fixtures"), latest, model)
