@@ -1,4 +1,4 @@
-"""Where a season is heading: points so far and what the outcome model expects from the fixtures that remain."""
+"""Where a season is heading: points so far, and what the outcome model expects from the fixtures that remain."""
 
 from __future__ import annotations
 
@@ -89,7 +89,7 @@ def final_positions(teams: DataFrame, remaining: DataFrame, seed: int = 42) -> D
     """Each team's chance of every final position of its pool.
 
     ``teams`` has pool, team and points so far, ``remaining`` the fixtures with p_home and p_draw. The fixtures are played
-    ``DRAWS`` times, so a chance is off by 0.0025 at most on average; positions that no outcome allows get no row. Draws
+    ``DRAWS`` times, so the standard error of a chance is 0.0025 at most; positions that no outcome allows get no row. Draws
     are dealt in blocks, so that a large pool is played by many tasks; the same rows always give the same result."""
     blocks = F.explode(F.sequence(F.lit(1), F.lit(DRAWS // DRAWS_PER_TASK))).alias("block")
     drawn = (teams.select("pool", "team", "points", blocks).groupBy("pool", "block")
