@@ -11,7 +11,8 @@ item's terms at once: the sum of the greatest impacts, times the weights, bounds
 the range. The most promising ranges are halved first, and ranges that can't reach the k-th best score so far are
 never opened. A range of one document has its exact score, so the result is exact.
 
-The index is written as a table and holds every document and term, whatever the items are. Items are packed in blocks of
+The index is written as a table and holds every document and term, whatever the items are. A segment's grid and terms are
+compressed, since Spark holds several copies of a row on its way to a task. Items are packed in blocks of
 bounded size; each segment is joined with each block. A task keeps k documents for an item, from all its segments.
 
 Rows and values: a NULL text has no terms. Documents without terms match nothing and don't count. Equal scores are ordered
@@ -21,6 +22,7 @@ Columns besides those named are ignored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -44,7 +46,7 @@ BLOCK, BLOCKS = 500_000, 4
 #: Ranges of documents that a search opens at a time.
 BEAM = 512
 
-INDEX = ("ids array<long>, terms string, holders binary, document_bits int, term_bits int, top int, "
+INDEX = ("ids array<long>, terms binary, holders binary, document_bits int, term_bits int, top int, "
          "quarters array<binary>, drops array<binary>")
 FOUND = "item long, item_id long, doc_id long, score long"
 
@@ -189,10 +191,10 @@ def _segment(parts: list, documents: int, terms: int) -> pa.RecordBatch:
     bits = [max(1, int(n - 1).bit_length()) for n in (len(ids), len(frequent))]
     top, quarters, drops = grow_treap(rank[rows], columns, values, bits[1], bits[0])
     ids = ids.take(pa.array(order))
-    terms = " ".join(words.dictionary.take(pa.array(frequent)).to_pylist())
+    terms = zlib.compress(" ".join(words.dictionary.take(pa.array(frequent)).to_pylist()).encode(), 1)
     row = [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([terms]),
            pa.array([holders[frequent].astype(np.int32).tobytes()])]
-    blobs = [pa.array([[x.tobytes() for x in level]], pa.list_(pa.binary())) for level in (quarters, drops)]
+    blobs = [pa.array([[zlib.compress(x.tobytes(), 1) for x in level]], pa.list_(pa.binary())) for level in (quarters, drops)]
     return pa.RecordBatch.from_arrays([*row, *[pa.array([x], pa.int32()) for x in (*bits, top)], *blobs],
                                       ["ids", "terms", "holders", "document_bits", "term_bits", "top", "quarters", "drops"])
 
@@ -230,7 +232,7 @@ def _index(documents: int, terms: int):
 
 def _known(segment: dict[str, pa.Scalar], asked: pa.Array) -> np.ndarray:
     """The rows of some terms in a segment's grid, -1 for those it lacks."""
-    held = pc.ascii_split_whitespace(pa.array([segment["terms"].as_py()])).flatten()
+    held = pc.ascii_split_whitespace(pa.array([zlib.decompress(segment["terms"].as_py()).decode()], pa.large_string())).flatten()
     return pc.fill_null(pc.index_in(asked, value_set=held), -1).to_numpy()
 
 
@@ -251,7 +253,8 @@ def _search(k: int):
         for batch in batches:
             for i in range(len(batch)):
                 segment = {name: batch[name][i] for name in batch.schema.names}
-                treap = Treap(*[segment[x].as_py() for x in ("term_bits", "document_bits", "top", "quarters", "drops")])
+                treap = Treap(*[segment[x].as_py() for x in ("term_bits", "document_bits", "top")],
+                              *[[zlib.decompress(level) for level in segment[x].as_py()] for x in ("quarters", "drops")])
                 ids, items = segment["ids"].values, segment["items"].values
                 terms = pc.struct_field(items, "terms")
                 rows = _known(segment, pc.struct_field(terms.flatten(), "term"))

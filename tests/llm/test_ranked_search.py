@@ -59,6 +59,15 @@ def test_equals_brute_force(spark, monkeypatch, segment, beam, vocabulary):
     assert order(got.collect()) == order(brute_force(items, documents, 10))
 
 
+def test_index_rows_are_small(spark):
+    rng = random.Random(3)
+    texts = [(i, " ".join(f"term{int(rng.expovariate(0.002))}" for _ in range(100))) for i in range(2000)]
+    index, count = ranked_search.build_index(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1))
+    row, pairs = index.first(), sum(len(set(text.split())) for _, text in texts)
+    assert count == len(texts) and index.count() == 1
+    assert len(row["terms"]) + sum(map(len, row["quarters"] + row["drops"])) < 8 * pairs
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")
