@@ -36,6 +36,8 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,9 @@ SETTLED = 1e-7
 #: Smallest part of a start rating's change that is followed to an end rating.
 LEAST_SHARE = 1e-4
 
+#: Up to so many teams of a pool, a segment's response is one table of shares; beyond, it holds only the larger shares.
+TABLE_TEAMS = 1000
+
 #: Optional columns with the ratings that the two teams had before the first of the rows.
 STARTS = ["home_start", "away_start"]
 
@@ -71,6 +76,10 @@ def rating_columns(ks: Sequence[float]) -> list[tuple[str, str, str, str]]:
     return out
 
 
+def _values(batch: pa.RecordBatch, columns: Sequence[str]) -> list[list]:
+    return [batch[c].to_numpy(zero_copy_only=False).tolist() for c in columns]
+
+
 def _rate_rows(ks: tuple[float, ...], start: float, carried):
     """Adds ratings to every row. ``carried`` has the team names of pools that span segments, and the
     ratings (K factors x teams) at the start of each segment that continues a pool."""
@@ -79,11 +88,9 @@ def _rate_rows(ks: tuple[float, ...], start: float, carried):
     def run(batches):
         names, starts = carried.value
         cur, ratings = None, [{} for _ in ks]
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            rows = [pdf[c].tolist() for c in ("seg", "pool", "home_team", "away_team", "home_score", "away_score")]
-            rows += [pdf[c].tolist() if c in pdf else repeat(start) for c in STARTS]
+        for batch in batches:
+            rows = _values(batch, ("seg", "pool", "home_team", "away_team", "home_score", "away_score"))
+            rows += [_values(batch, [c])[0] if c in batch.schema.names else repeat(start) for c in STARTS]
             found = [([], [], [], []) for _ in ks]
             for seg, pool, home, away, scored, conceded, home_start, away_start in zip(*rows):
                 if (seg, pool) != cur:
@@ -99,11 +106,10 @@ def _rate_rows(ks: tuple[float, ...], start: float, carried):
                     pre_a.append(y)
                     post_h.append(x + d)
                     post_a.append(y - d)
-            out = pdf.drop(columns=["seg", *STARTS], errors="ignore")
-            for labels, values in zip(columns, found):
-                for label, value in zip(labels, values):
-                    out[label] = value
-            yield out
+            kept = [c for c in batch.schema.names if c not in ("seg", *STARTS)]
+            yield pa.RecordBatch.from_arrays(
+                [batch[c] for c in kept] + [pa.array(x, pa.float64()) for values in found for x in values],
+                kept + [label for labels in columns for label in labels])
 
     return run
 
@@ -128,35 +134,58 @@ def _packed(shares: dict[int, dict[int, float]]) -> bytes:
     return np.array(rows, RESPONSE).tobytes()
 
 
-def _respond(ks: tuple[float, ...], start: float, carried):
-    """For each segment, the last pool's ratings at its end and, if that pool began earlier, how they
+def _packed_table(shares: np.ndarray, played: np.ndarray) -> bytes:
+    """The same from a table of the shares of all teams."""
+    team, other = np.nonzero(shares[played] >= LEAST_SHARE)
+    rows = np.empty(len(team), RESPONSE)
+    rows["team"], rows["other"], rows["share"] = played[team], other, shares[played[team], other]
+    return rows.tobytes()
+
+
+def _respond(ks: tuple[float, ...], last: dict[int, int], carried):
+    """For each segment, the ratings of its last pool (``last``) at its end and, if that pool began earlier, how they
     respond to the ratings at its start."""
     def run(batches):
         names, starts = carried.value
-        cur = place = None
-        for pdf in batches:
-            rows = [pdf[c].tolist() for c in ("seg", "pool", "home_team", "away_team", "home_score", "away_score")]
-            for seg, pool, home, away, scored, conceded in zip(*rows):
-                if (seg, pool) != cur:
-                    cur, place = (seg, pool), names.get(pool)
-                    if place is not None:
-                        known = starts.get(cur)
-                        ratings = (starts[pool] if known is None else known).tolist()
-                        responses = [{} for _ in ks] if known is not None else []
-                if place is None:  # a pool inside one segment
-                    continue
-                h, a = place[home], place[away]
+        seg = ratings = table = shares = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if seg is None:
+                seg = batch["seg"][0].as_py()
+                pool = last[seg]
+                place, known = names[pool], starts.get((seg, pool))
+                ratings = (starts[pool] if known is None else known).tolist()
+                played = np.zeros(len(place), bool)
+                if known is not None and len(place) <= TABLE_TEAMS:
+                    table = np.repeat(np.eye(len(place), dtype=np.float32)[:, None], len(ks), axis=1)
+                elif known is not None:
+                    shares = [{} for _ in ks]
+            rows = _values(batch.filter(pc.equal(batch["pool"], pool)), ("home_team", "away_team", "home_score", "away_score"))
+            homes, aways = ([place[team] for team in side] for side in rows[:2])
+            played[homes] = played[aways] = True
+            for h, a, scored, conceded in zip(homes, aways, *rows[2:]):
                 actual = 1.0 if scored > conceded else (0.5 if scored == conceded else 0.0)
-                for j, k in enumerate(ks):
-                    current = ratings[j]
+                parts = []
+                for k, current in zip(ks, ratings):
                     e = 1.0 / (1.0 + 10.0 ** ((current[a] - current[h]) / 400.0))
                     current[h] += k * (actual - e)
                     current[a] -= k * (actual - e)
-                    if responses:
-                        _pass_on(responses[j], h, a, k * math.log(10.0) / 400.0 * e * (1.0 - e))
-        if place is not None:
-            yield pd.DataFrame({"seg": [cur[0]], "pool": [cur[1]], "ends": [np.array(ratings).tobytes()],
-                                "responses": [[_packed(r) for r in responses]]})
+                    parts.append(k * math.log(10.0) / 400.0 * e * (1.0 - e))
+                if table is not None:
+                    x, y = table[h], table[a]
+                    moved = (x - y) * (parts[0] if len(ks) == 1 else np.array(parts, np.float32)[:, None])
+                    x -= moved
+                    y += moved
+                elif shares is not None:
+                    for own, part in zip(shares, parts):
+                        _pass_on(own, h, a, part)
+        if seg is not None:
+            responses = [] if known is None else [_packed(own) for own in shares] if table is None else [
+                _packed_table(table[:, j], np.flatnonzero(played)) for j in range(len(ks))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([seg], pa.int32()), pa.array([pool], pa.int32()), pa.array([np.array(ratings).tobytes()]),
+                 pa.array([responses], pa.list_(pa.binary()))], ["seg", "pool", "ends", "responses"])
 
     return run
 
@@ -201,11 +230,13 @@ def _carried_ratings(ordered: DataFrame, ks: tuple[float, ...], start: float):
     starts |= {(b["seg"], b["first"]): starts[b["first"]] for _, b in links}
     carried = sc.broadcast((names, starts))
     active, rounds = sorted(following), 0
+    last = {a["seg"]: a["last"] for a, _ in links}
     inner = [a["seg"] for a, _ in links if (a["seg"], a["last"]) in starts]
     while active:
         rounds += 1
         state = (ordered.where(F.col("seg").isin(active))
-                 .mapInPandas(_respond(ks, start, carried), "seg int, pool int, ends binary, responses array<binary>"))
+                 .select("seg", "pool", "home_team", "away_team", "home_score", "away_score")
+                 .mapInArrow(_respond(ks, last, carried), "seg int, pool int, ends binary, responses array<binary>"))
         found = state.groupBy("pool").applyInPandas(_link(len(ks), following, carried),
                                                     "seg int, pool int, ratings binary, change double").collect()
         starts = starts | {(r["seg"], r["pool"]): np.frombuffer(r["ratings"]).reshape(len(ks), -1) for r in found}
@@ -252,7 +283,7 @@ def elo_ratings(played: DataFrame, k: float | Sequence[float] = ELO_K, start: fl
     ordered = _ordered_segments(played, max(1, segments or int(spark.conf.get("spark.sql.shuffle.partitions"))))
     carried, rounds = _carried_ratings(ordered.select("seg", *NEEDED, *[c for c in STARTS if c in ordered.columns]), ks, start)
     log.info("carried ratings settled in %d rounds", rounds)
-    return ordered.mapInPandas(_rate_rows(ks, start, carried), _rows_schema(ordered, ks))
+    return ordered.mapInArrow(_rate_rows(ks, start, carried), _rows_schema(ordered, ks))
 
 
 def team_rating_rows(rated: DataFrame) -> DataFrame:

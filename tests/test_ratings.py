@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from pitchside.operators import elo
 from pitchside.operators.elo import elo_ratings, final_ratings
 from pitchside.plans import ratings as RT
 from tests.compare import assert_matches_sql
@@ -176,3 +177,15 @@ def test_large_pool_over_many_segments(spark):
     got = elo_ratings(spark.createDataFrame(rows, SCHEMA), segments=16).select("match_id", "home_elo", "away_elo").collect()
     assert len(got) == len(rows)
     assert max(abs(r.home_elo - want[r.match_id][0]) + abs(r.away_elo - want[r.match_id][1]) for r in got) < 1e-9
+
+
+@pytest.mark.parametrize("table_teams", [0, 1000])
+def test_small_and_large_pools_are_carried_over_alike(spark, monkeypatch, table_teams):
+    monkeypatch.setattr(elo, "TABLE_TEAMS", table_teams)
+    played = spark.range(600).selectExpr(
+        "id match_id", "1 pool", "date_add(date'2020-01-01', cast(id as int)) date", "concat('t', id % 7) home_team",
+        "concat('t', (id + 1 + id % 5) % 7) away_team", "double(id % 3) home_score", "double(id % 4) away_score")
+    ratings = lambda segments: {r.match_id: v for r in elo.elo_ratings(played, [10, 40], segments=segments).collect()
+                                for v in [(r.home_elo_post_k10, r.away_elo_post_k40)]}
+    one, many = ratings(1), ratings(6)
+    assert all(many[i] == pytest.approx(one[i], abs=1e-7) for i in one)
