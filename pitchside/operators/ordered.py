@@ -10,6 +10,7 @@ stitch the partitions together with a small per-partition summary:
   (``row_number`` over a total order). Rows are numbered inside each partition in
   sorted order; the rows of the same group in earlier partitions are counted from
   the summary and added. Everything stays in the JVM.
+  Where a number that follows the order is at hand, its bands take the place of the partitions.
 * :func:`running_counts`: running counts of conditions within each group, in the same way.
 * :func:`last_known`: the newest value of the group up to each row, in the same way; the core of an as-of join.
 * :func:`previous_rows_mean`: the mean of a value over the previous ``n`` rows of
@@ -17,7 +18,7 @@ stitch the partitions together with a small per-partition summary:
   last ``n`` rows of a group that continues into the next partition are passed on
   as a halo, so the result equals a ``rowsBetween(-n, -1)`` window exactly.
 
-All cut lineage with ``checkpoint()`` after the range shuffle, because the range
+All others cut lineage with ``checkpoint()`` after the range shuffle, because the range
 boundaries are sampled and must not change between the summary and the final pass.
 """
 
@@ -34,10 +35,20 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def positions_in_group(df: DataFrame, group: list[str], order: list[Column], name: str,
-                       partitions: int | None = None) -> DataFrame:
+def positions_in_group(df: DataFrame, group: list[str], order: list[Column], name: str, partitions: int | None = None,
+                       band: Column | None = None, source: DataFrame | None = None) -> DataFrame:
     """Adds ``name``: the 1-based position of each row in its group by ``order``, which
-    must be a total order within the group. Group keys must not be NULL."""
+    must be a total order within the group. Group keys must not be NULL.
+
+    ``band`` is a number that never rises along ``order`` and cuts large groups into parts. Rows are then counted by band and
+    numbered within it, without a range shuffle. ``source`` has the same rows, for the counts, where ``df`` is costly to compute."""
+    if band is not None:
+        higher = Window.partitionBy(*group).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+        before = ((df if source is None else source).groupBy(*group, band.alias("_band")).agg(F.count(F.lit(1)).alias("_n"))
+                  .select(*group, "_band", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_before")))
+        within = Window.partitionBy(*group, "_band").orderBy(*order)
+        return (df.withColumn("_band", band).join(before, [*group, "_band"])
+                .withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("int")).drop("_band", "_before"))
     checkpoint_root(df.sparkSession)
     keys = [F.col(g).asc() for g in group] + list(order)
     ranged = (df.repartitionByRange(_partitions(df, partitions), *keys)

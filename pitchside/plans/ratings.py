@@ -136,19 +136,24 @@ def run_final_elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- yearly_rank
 
+#: Rating points of a band in which matches are ranked together.
+BAND = 25
+
+
 def yearly_ranks(rated: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Rank-like numbers from pre-match ratings: the position of each kept match row in its
     (pool, year) by home rating (rounded to 9 decimals) descending, ties by (date, match_id);
     away ranked separately. Ranks are of match rows, so they may depend on later matches of
-    the same year. Positions are computed over range partitions, so a large (pool, year)
-    is not ranked by one task. The rated rows are checkpointed first, since finding the
-    ranges would otherwise rate all matches a second time."""
+    the same year. Matches are numbered in bands of ``BAND`` rating points, so a large (pool, year)
+    is not ranked by one task. The rated rows are checkpointed first, since counting the
+    bands would otherwise rate all matches a second time."""
     checkpoint_root(rated.sparkSession)
     kept = rated.filter(F.col("date") >= F.make_date(F.lit(min_year), F.lit(1), F.lit(1)))
     kept = kept.withColumn("year", F.year("date")).checkpoint()
     tie = [F.col("date").asc(), F.col("match_id").asc()]
-    ranked = positions_in_group(kept, ["pool", "year"], [F.round("home_elo", 9).desc(), *tie], "home_rank")
-    return positions_in_group(ranked, ["pool", "year"], [F.round("away_elo", 9).desc(), *tie], "away_rank")
+    home, away = F.round("home_elo", 9), F.round("away_elo", 9)
+    ranked = positions_in_group(kept, ["pool", "year"], [home.desc(), *tie], "home_rank", band=F.floor(home / BAND))
+    return positions_in_group(ranked, ["pool", "year"], [away.desc(), *tie], "away_rank", band=F.floor(away / BAND), source=kept)
 
 
 YEARLY_RANK_SQL = f"""

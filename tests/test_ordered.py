@@ -26,6 +26,15 @@ def test_positions_equal_row_number(spark, parts):
     assert {(r.match_id, r.pos) for r in got.collect()} == {(r.match_id, r.pos) for r in want.collect()}
 
 
+def test_positions_by_band_equal_row_number_and_shuffle_rows_once(spark):
+    df = hot_group_rows(spark)
+    order = [F.col("day").desc(), F.col("match_id").asc()]
+    got = positions_in_group(df, ["pool", "team"], order, "pos", band=F.floor(F.col("day") / 7))
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("pool", "team").orderBy(*order)))
+    assert {(r.match_id, r.pos) for r in got.collect()} == {(r.match_id, r.pos) for r in want.collect()}
+    assert "rangepartitioning" not in got._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("parts", [1, 9, 40, 900])
 def test_previous_rows_mean_equals_window(spark, parts):
     df = hot_group_rows(spark, seed=parts)
