@@ -14,7 +14,7 @@ stitch the partitions together with a small per-partition summary:
 * :func:`running_counts`: running counts of conditions within each group, in the same way.
 * :func:`last_known`: the newest value of the group up to each row, in the same way; the core of an as-of join.
 * :func:`previous_rows_mean`: the mean of a value over the previous ``n`` rows of
-  the same group. Each partition is scanned in order with vectorised pandas; the
+  the same group. Each partition is scanned in order, in whole Arrow batches; the
   last ``n`` rows of a group that continues into the next partition are passed on
   as a halo, so the result equals a ``rowsBetween(-n, -1)`` window exactly.
 
@@ -24,6 +24,8 @@ boundaries are sampled and must not change between the summary and the final pas
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,20 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _new_groups(batch: pa.RecordBatch, group: list[str]) -> np.ndarray:
+    """The rows of a sorted batch with which a group begins. The first row is always one of them."""
+    new = np.zeros(batch.num_rows, bool)
+    new[0] = True
+    for g in group:
+        codes = batch[g].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        new[1:] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(new)
+
+
+def _key(batch: pa.RecordBatch, group: list[str], row: int) -> tuple:
+    return tuple(batch[g][row].as_py() for g in group)
+
+
 def positions_in_group(df: DataFrame, group: list[str], order: list[Column], name: str, partitions: int | None = None,
                        band: Column | None = None, source: DataFrame | None = None) -> DataFrame:
     """Adds ``name``: the 1-based position of each row in its group by ``order``, which
@@ -110,33 +126,25 @@ def last_known(df: DataFrame, group: list[str], order: list[str], value: str, na
 def _tail_kernel(group: list[str], values: list[str], n: int):
     """Per partition: its first group key and the last ``n`` rows of its last group."""
     def run(batches):
-        first = None
-        tail = None
-        for pdf in batches:
-            if len(pdf) == 0:
+        columns, last, tail = ["_pid", *group, *values], None, []
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            if first is None:
-                first = tuple(pdf[group].iloc[0])
-            last_key = tuple(pdf[group].iloc[-1])
-            same = (pdf[group] == list(last_key)).all(axis=1)
-            rows = pdf.loc[same, ["_pid", *group, *values]]
-            if tail is not None and tuple(tail[group].iloc[-1]) == last_key:
-                rows = _concat(tail, rows)
-            tail = rows.tail(n)
-        if first is not None:
-            import pandas as pd
-            head = pd.DataFrame([{"_pid": int(tail["_pid"].iloc[0]), "_kind": "first",
-                                  **dict(zip(group, first)), **{v: None for v in values}}])
-            body = tail.assign(_kind="tail")
-            yield _concat(head, body)[["_pid", "_kind", *group, *values]]
+            if last is None:
+                head = batch.slice(0, 1)
+                yield pa.RecordBatch.from_arrays(
+                    [head["_pid"], pa.array(["first"]), *[head[g] for g in group], *[pa.nulls(1, pa.float64()) for _ in values]],
+                    ["_pid", "_kind", *group, *values])
+            start, key = _new_groups(batch, group)[-1], _key(batch, group, -1)
+            tail = (tail if start == 0 and key == last else []) + batch.slice(max(start, batch.num_rows - n)).select(columns).to_pylist()
+            last, tail = key, tail[-n:]
+        if tail:
+            rows = pa.RecordBatch.from_pylist(tail, batch.select(columns).schema)
+            yield pa.RecordBatch.from_arrays([rows["_pid"], pa.array(["tail"] * len(tail)), *[rows[c] for c in columns[1:]]],
+                                             ["_pid", "_kind", *group, *values])
     return run
 
 
-def _concat(a, b):
-    import pandas as pd
-    return pd.concat([a, b], ignore_index=True)
-
-
 def _chain_halos(rows, group: list[str], values: list[str], n: int, partitions: int) -> dict:
     """For each partition starting with the group that earlier partitions ended with,
     the last ``n`` value rows of that group before the partition."""
@@ -164,42 +172,31 @@ def _chain_halos(rows, group: list[str], values: list[str], n: int, partitions:
 
 def _scan_kernel(group: list[str], values: list[str], outs: list[str], n: int, halos_bc, with_own: bool):
     def run(batches):
-        import numpy as np
-        import pandas as pd
-        halos = halos_bc.value
-        carry_key, carry = None, None
-        started = False
-        for pdf in batches:
-            if len(pdf) == 0:
+        last, carry = None, None
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            if not started:
-                started = True
-                h = halos.get(int(pdf["_pid"].iloc[0]))
-                if h is not None:
-                    carry_key = h[0]
-                    carry = pd.DataFrame(h[1], columns=values)
-            # Compute on a narrow frame so the batch's own columns keep their types.
-            work = pdf[group + values].assign(_real=True)
-            if carry_key is not None and len(carry):
-                pre = carry.assign(**dict(zip(group, carry_key)), _real=False)
-                work = pd.concat([pre, work], ignore_index=True)
-            keys = [work[g] for g in group]
-            pos = work.groupby(keys, sort=False).cumcount().to_numpy()
-            count = np.minimum(pos + with_own, n).astype("float64")
-            real = work["_real"].to_numpy(dtype=bool)
-            out = pdf.drop(columns=["_pid"])
-            for v, o in zip(values, outs):
-                x = work[v].astype("float64")
-                total = x.groupby(keys, sort=False).cumsum()
-                total = total if with_own else total - x
-                old = total.groupby(keys, sort=False).shift(n).fillna(0.0)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    mean = (total - old).to_numpy() / count
-                out[o] = np.where(count > 0, mean, np.nan)[real]
-            last_key = tuple(work[group].iloc[-1])
-            same = (work[group] == list(last_key)).all(axis=1)
-            carry_key, carry = last_key, work.loc[same, values].tail(n).reset_index(drop=True)
-            yield out
+            if carry is None:
+                last, halo = halos_bc.value.get(int(batch["_pid"][0].as_py()), (None, []))
+                carry = np.array(halo, float).reshape(-1, len(values))
+            if _key(batch, group, 0) != last:
+                carry = carry[:0]
+            starts, size, held = _new_groups(batch, group), batch.num_rows, len(carry)
+            # How many rows of its group lie before each row, as far as they are known here.
+            before = np.arange(size) - np.repeat(starts, np.diff(starts, append=size))
+            before[:starts[1] if len(starts) > 1 else size] += held
+            count = np.minimum(before + with_own, n)
+            rows = np.vstack([carry, np.column_stack([batch[v].to_numpy(zero_copy_only=False).astype(float) for v in values])])
+            total = np.zeros((size, len(values)))
+            for back in range(0 if with_own else 1, n if with_own else n + 1):
+                at = np.flatnonzero(before >= back)
+                total[at] += rows[at + held - back]
+            with np.errstate(invalid="ignore", divide="ignore"):
+                means = total / count[:, None]
+            kept = [c for c in batch.schema.names if c != "_pid"]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], *[pa.array(x, from_pandas=True) for x in means.T.copy()]], [*kept, *outs])
+            last = _key(batch, group, -1)
+            carry = rows[max(starts[-1] + held if starts[-1] else 0, len(rows) - n):]
     return run
 
 
@@ -219,8 +216,8 @@ def previous_rows_mean(df: DataFrame, group: list[str], order: list[str], values
     tail_fields = [T.StructField("_pid", T.IntegerType()), T.StructField("_kind", T.StringType())]
     tail_fields += [ranged.schema[g] for g in group] + [T.StructField(v, T.DoubleType()) for v in vals]
     tail_df = ranged.select("_pid", *group, *[F.col(v).cast("double").alias(v) for v in vals])
-    tails = tail_df.mapInPandas(_tail_kernel(group, vals, n), T.StructType(tail_fields)).collect()
+    tails = tail_df.mapInArrow(_tail_kernel(group, vals, n), T.StructType(tail_fields)).collect()
     bc = spark.sparkContext.broadcast(_chain_halos(tails, group, vals, n, parts))
     schema = T.StructType([f for f in ranged.schema.fields if f.name != "_pid"]
                           + [T.StructField(o, T.DoubleType()) for o in outs])
-    return ranged.mapInPandas(_scan_kernel(group, vals, outs, n, bc, with_own), schema)
+    return ranged.mapInArrow(_scan_kernel(group, vals, outs, n, bc, with_own), schema)

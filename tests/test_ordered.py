@@ -45,3 +45,10 @@ def test_previous_rows_mean_equals_window(spark, parts):
     b = {r.match_id: r.m for r in want.collect()}
     assert a.keys() == b.keys()
     assert all((a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k], abs=1e-12) for k in b)
+
+
+def test_previous_rows_of_a_group_without_name(spark):
+    df = hot_group_rows(spark, n=300).withColumn("team", F.when(F.col("pool") > 0, F.col("team")))
+    got = previous_rows_mean(df, ["pool", "team"], ["day", "match_id"], {"v": "m"}, 5, partitions=3)
+    want = df.withColumn("m", F.avg("v").over(Window.partitionBy("pool", "team").orderBy("day", "match_id").rowsBetween(-5, -1)))
+    assert {r.match_id: r.m for r in got.collect()} == pytest.approx({r.match_id: r.m for r in want.collect()})
