@@ -3,7 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.operators.outcome_model import load_model, predict_proba
+from pitchside.operators import outcome_model
+from pitchside.operators.outcome_model import FEATURES, load_model, predict_proba, save_model
 from pitchside.operators.split import approx_stratified_split, class_test_counts, stratified_split
 from pitchside.plans import models as MD
 from pitchside.plans.results import run_league_standings
@@ -127,6 +128,27 @@ def test_projected_season_stays_within_what_can_be_won(spark, trained):
         assert [r.position for r in ordered] == list(range(1, len(table) + 1))
 
 
+def test_a_large_training_table_is_fitted_on_counts_of_all_its_rows(spark, monkeypatch, tmp_path):
+    seen, fit = [], outcome_model.GBTClassifier.fit
+    monkeypatch.setattr(outcome_model.GBTClassifier, "fit", lambda self, data: seen.append(data.agg(
+        F.count("*"), F.sum("weight"), F.sum(F.col(self.getLabelCol()) * F.col("weight"))).first()) or fit(self, data))
+    noise = F.pmod(F.xxhash64("id"), F.lit(100))
+    rows = spark.range(6000).select((F.col("id") % 200 - 100.0).alias(FEATURES[0]), *[F.lit(1.0).alias(f) for f in FEATURES[1:]], noise.alias("noise"))
+    rows = rows.withColumn("result", F.expr(f"case when noise < 20 then 1 when {FEATURES[0]} > 0 then 2 else 0 end")).drop("noise")
+    settings = {"max_iter": 10, "max_depth": 2, "step_size": 0.3}
+    counted = outcome_model.fit_outcome_model(rows, count_from=1000, **settings)
+    shares = {r.result: r["count"] for r in rows.groupBy("result").count().collect()}
+    assert all(n <= 2 * 32 and weight == 6000 for n, weight, _ in seen)
+    assert sorted(ones for *_, ones in seen) == sorted(shares.values())
+    save_model(counted, str(tmp_path / "model"))
+    by_row = outcome_model.fit_outcome_model(rows, **settings)
+    for gap in (-90.0, 90.0):
+        one = spark.createDataFrame([(gap, 1.0, 1.0, 0.0, 0.0)], FEATURES)
+        a, b = (predict_proba(m, one).first() for m in (load_model(str(tmp_path / "model")), by_row))
+        assert a.predicted == b.predicted == (2 if gap > 0 else 0)
+        assert tuple(a)[5:8] == pytest.approx(tuple(b)[5:8], abs=0.02)
+
+
 def test_lift_compares_model_and_ratings_on_the_same_rows(spark):
     rows = [(2, 0.1, 0.2, 0.7, 2, 1600.0, 1500.0), (1, 0.3, 0.4, 0.3, 1, 1500.0, 1500.0), (0, 0.2, 0.2, 0.6, 2, 1450.0, 1500.0)]
     scored = spark.createDataFrame(rows, "result int, p_away double, p_draw double, p_home double, predicted int, "
