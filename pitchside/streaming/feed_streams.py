@@ -276,11 +276,11 @@ def _group_refresh(spark: SparkSession, snapshot: DataFrame, source: str, out: s
     """Runs the final-change stream; after each batch, recomputes ``compute`` on the
     current results for the groups touched by the batch and replaces them in the log.
 
-    The snapshot's played rows are first written partitioned by pool, so a batch reads
-    only the files of the pools it touched."""
+    The snapshot's played rows are first written in order of their pools, so a batch reads
+    little more than the pools it touched, while the number of files does not grow with that of the pools."""
     changes, table, by_pool = f"{out}/changes", f"{out}/groups", f"{out}/snapshot"
     played = played_results(snapshot, RESULT_COLUMNS)
-    played.write.mode("overwrite").partitionBy("pool").parquet(by_pool)
+    played.repartitionByRange("pool", "match_id").sortWithinPartitions("pool").write.mode("overwrite").parquet(by_pool)
     snap = spark.read.parquet(by_pool).select(*RESULT_COLUMNS)
     initial = snap.select(*PLAYED_COLUMNS)
     write_groups(compute(initial), group_of(initial).distinct(), table, -1)

@@ -89,6 +89,18 @@ def test_live_elo_equals_batch(spark, feed_files):
     assert_rows_equal(rows_of(out, cols), rows_of(want, cols), tol=1e-9)
 
 
+def test_live_elo_writes_few_files_for_many_pools(spark, tmp_path, feed_files):
+    """The number of snapshot files follows that of the partitions, whatever the number of pools."""
+    one = read_table(spark, BASE, "match_results").where("home_score is not null and away_score is not null and date is not null "
+                                                         "and home_team <> away_team").limit(1)
+    snap = spark.range(3000).join(one.drop("match_id")).select(F.col("id").alias("match_id"), *[
+        (F.col("id") % 300).cast("int").alias(c) if c == "pool" else c for c in one.columns if c != "match_id"])
+    out = S.live_elo_ratings(spark, snap, landing(feed_files, 0), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert out.count() == 600
+    files = [f for _, _, names in os.walk(tmp_path / "out" / "snapshot") for f in names if f.endswith(".parquet")]
+    assert 0 < len(files) <= 8
+
+
 def test_forecaster_scores_equal_batch_leaderboard(spark, duck_odd):
     folder = tempfile.mkdtemp(prefix="forecasts-")
     files = deliver(spark, "match_forecasts", 3, folder, seed=5)
