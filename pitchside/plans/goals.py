@@ -13,14 +13,24 @@ from pitchside.operators.paired_strengths import season_strengths
 from pitchside.plans.backtests import FIRST_TEST_YEAR
 from pitchside.plans.features import unranked_matches
 from pitchside.plans.ratings import valid_fixtures
-from pitchside.session import checkpoint_root
-from pitchside.sources.tables import read_table
+from pitchside.session import checkpoint_root, scratch_dir
+from pitchside.sources.tables import read_parquet, read_table, replace_table
 
 
 def run_season_strengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return season_strengths(played_results(read_table(spark, base_dir, "match_results")))
 
 
+def goal_matches(results: DataFrame) -> DataFrame:
+    """What the goal model needs of the recent played matches, written once: it is read for the model's folder, for the
+    test and for the fit."""
+    matches = unranked_matches(results.withColumn("tournament", F.lit(None).cast("string"))).select(
+        "match_id", "pool", "date", "home_team", "away_team", "home_goals", "away_goals")
+    path = scratch_dir(results.sparkSession, "goal_matches")
+    replace_table(matches, path)
+    return read_parquet(results.sparkSession, path)
+
+
 def backtest_goal_model(matches: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Per year from ``first_test_year`` on: matches, and the log-loss of the actual scores under the model of the earlier
     years and under the mean home and away goals of each pool. Empty without earlier matches."""
@@ -49,7 +59,7 @@ def train_goal_model(matches: DataFrame, path: str, first_test_year: int = FIRST
 
 
 def run_train_goal_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    matches = unranked_matches(read_table(spark, base_dir, "match_results"))
+    matches = goal_matches(read_table(spark, base_dir, "match_results"))
     return train_goal_model(matches, goal_model_path(matches))
 
 
@@ -74,5 +84,5 @@ def forecast_scorelines(fixtures: DataFrame, model: GoalModel) -> DataFrame:
 
 
 def run_forecast_scorelines(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = saved_goal_model(unranked_matches(read_table(spark, base_dir, "match_results")))
+    model = saved_goal_model(goal_matches(read_table(spark, base_dir, "match_results")))
     return forecast_scorelines(read_table(spark, base_dir, "fixtures"), model)

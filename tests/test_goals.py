@@ -10,6 +10,7 @@ from pitchside.operators.paired_strengths import season_strengths
 from pitchside.plans import goals as G
 from pitchside.plans.features import unranked_matches
 from pitchside.sources.tables import read_table
+from tests.compare import assert_rows_equal, rows_of
 from tests.conftest import data_dir
 
 PLAYED = "match_id long, pool int, date date, home_team string, away_team string, home_score int, away_score int"
@@ -79,3 +80,10 @@ def test_no_result_without_earlier_matches(spark):
     rows = [(1, 1, dt.date(2023, 1, 1), "A", "B", 1, 0)]
     matches = spark.createDataFrame(rows, PLAYED.replace("_score", "_goals"))
     assert G.backtest_goal_model(matches).collect() == []
+
+
+def test_matches_of_the_goal_model_are_computed_once(spark):
+    results = read_table(spark, data_dir("odd"), "match_results")
+    matches = G.goal_matches(results)
+    assert "Exchange" not in matches._jdf.queryExecution().toString()
+    assert_rows_equal(rows_of(matches, matches.columns), rows_of(unranked_matches(results), matches.columns))
