@@ -223,7 +223,10 @@ def _carried_ratings(ordered: DataFrame, ks: tuple[float, ...], start: float):
     given = STARTS if STARTS[0] in ordered.columns else [F.lit(start)] * 2
     sides = F.array(*[F.struct(F.col(t).alias("team"), (F.col(s) if isinstance(s, str) else s).alias("start"))
                       for t, s in zip(("home_team", "away_team"), given)])
-    teams = (ordered.where(F.col("pool").isin(sorted({b["first"] for _, b in links}))).select("pool", F.explode(sides).alias("side"))
+    # Every round reads the rows of the pools that span segments, and only these.
+    spanning = (ordered.where(F.col("pool").isin(sorted({b["first"] for _, b in links}))).drop("date", "match_id")
+                .persist())
+    teams = (spanning.select("pool", F.explode(sides).alias("side"))
              .groupBy("pool").agg(F.sort_array(F.collect_set("side")).alias("sides")).collect())
     names = {r["pool"]: {side["team"]: i for i, side in enumerate(r["sides"])} for r in teams}
     starts = {r["pool"]: np.array([[side["start"] for side in r["sides"]]] * len(ks), float) for r in teams}
@@ -234,7 +237,7 @@ def _carried_ratings(ordered: DataFrame, ks: tuple[float, ...], start: float):
     inner = [a["seg"] for a, _ in links if (a["seg"], a["last"]) in starts]
     while active:
         rounds += 1
-        state = (ordered.where(F.col("seg").isin(active))
+        state = (spanning.where(F.col("seg").isin(active))
                  .select("seg", "pool", "home_team", "away_team", "home_score", "away_score")
                  .mapInArrow(_respond(ks, last, carried), "seg int, pool int, ends binary, responses array<binary>"))
         found = state.groupBy("pool").applyInPandas(_link(len(ks), following, carried),
@@ -243,6 +246,7 @@ def _carried_ratings(ordered: DataFrame, ks: tuple[float, ...], start: float):
         carried.unpersist()
         carried = sc.broadcast((names, starts))
         active = inner if max(r["change"] for r in found) > SETTLED else []
+    spanning.unpersist()
     return carried, rounds
 
 

@@ -209,9 +209,11 @@ def previous_rows_mean(df: DataFrame, group: list[str], order: list[str], values
     checkpoint_root(spark)
     parts = _partitions(df, partitions)
     keys = group + order
+    df = df.persist()  # read twice: for the range boundaries and for the rows
     ranged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id()))
     ranged = ranged.checkpoint(eager=True)
+    df.unpersist()
     vals, outs = list(values), list(values.values())
     tail_fields = [T.StructField("_pid", T.IntegerType()), T.StructField("_kind", T.StringType())]
     tail_fields += [ranged.schema[g] for g in group] + [T.StructField(v, T.DoubleType()) for v in vals]

@@ -87,23 +87,27 @@ def latest_form(form_log: DataFrame) -> DataFrame:
 def training_table(form_log: DataFrame) -> DataFrame:
     """One row per match: rank gap, both teams' form before the match (NULL filled with
     1.0 and 0.0) and the outcome label (2 home win, 1 draw, 0 away win)."""
-    home = F.col("is_home") == 1
+    def of(is_home, column):
+        return F.max(F.when(F.col("is_home") == is_home, F.col(column)))
+
+    # One aggregate for each number, unlike one over rows, needs no sort.
     g = form_log.groupBy("match_id").agg(
-        F.max(F.when(home, F.struct("pool", "date", "team_rank", "opponent_rank", "goals_for",
-                                    "goals_against", "form_pts_last5", "avg_goal_diff_last5"))).alias("h"),
-        F.max(F.when(~home, F.struct("form_pts_last5", "avg_goal_diff_last5"))).alias("a"))
+        *[of(1, c).alias(c) for c in ("pool", "date", "team_rank", "opponent_rank", "goals_for", "goals_against")],
+        *[of(is_home, c).alias(f"{side}_{c}") for is_home, side in ((1, "home"), (0, "away"))
+          for c in ("form_pts_last5", "avg_goal_diff_last5")])
     return g.select(
-        "match_id", F.col("h.pool").alias("pool"), F.col("h.date").alias("date"),
-        (F.col("h.opponent_rank") - F.col("h.team_rank")).cast("double").alias("rank_gap"),
-        F.coalesce("h.form_pts_last5", F.lit(TRAIN_FORM_FILL)).alias("home_form"),
-        F.coalesce("a.form_pts_last5", F.lit(TRAIN_FORM_FILL)).alias("away_form"),
-        F.coalesce("h.avg_goal_diff_last5", F.lit(TRAIN_GOAL_DIFF_FILL)).alias("home_goal_diff_form"),
-        F.coalesce("a.avg_goal_diff_last5", F.lit(TRAIN_GOAL_DIFF_FILL)).alias("away_goal_diff_form"),
-        outcome_label("h.goals_for", "h.goals_against").alias("result"))
+        "match_id", "pool", "date", (F.col("opponent_rank") - F.col("team_rank")).cast("double").alias("rank_gap"),
+        F.coalesce("home_form_pts_last5", F.lit(TRAIN_FORM_FILL)).alias("home_form"),
+        F.coalesce("away_form_pts_last5", F.lit(TRAIN_FORM_FILL)).alias("away_form"),
+        F.coalesce("home_avg_goal_diff_last5", F.lit(TRAIN_GOAL_DIFF_FILL)).alias("home_goal_diff_form"),
+        F.coalesce("away_avg_goal_diff_last5", F.lit(TRAIN_GOAL_DIFF_FILL)).alias("away_goal_diff_form"),
+        outcome_label("goals_for", "goals_against").alias("result"))
 
 
 def form_log_from_results(results: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
-    return with_rolling_form(team_match_log(rate_and_rank(results, min_year)))
+    """The team log with rolling form, without the names of opponents and tournaments, which no feature needs."""
+    matches = rate_and_rank(results.withColumn("tournament", F.lit(None).cast("string")), min_year)
+    return with_rolling_form(team_match_log(matches).drop("opponent", "tournament"))
 
 
 def training_table_from_results(results: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:

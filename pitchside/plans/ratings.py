@@ -199,7 +199,7 @@ def rate_and_rank(results: DataFrame, min_year: int = MIN_YEAR, k: float = ELO_K
 
 def ranked_matches(rated: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """The matches table from rated rows that carry their tournament."""
-    return yearly_ranks(rated, min_year).select(
+    return yearly_ranks(rated.drop("home_elo_post", "away_elo_post"), min_year).select(
         "match_id", "pool", "date", "home_team", "away_team",
         F.col("home_score").alias("home_goals"), F.col("away_score").alias("away_goals"),
         F.col("home_rank").alias("home_fifa_rank"), F.col("away_rank").alias("away_fifa_rank"),

@@ -132,3 +132,11 @@ def test_jobs_without_ranks_rate_nothing(spark, monkeypatch):
     monkeypatch.setattr("pitchside.plans.ratings.elo_ratings", rated)
     for job in (FT.run_rolling_form, FT.run_team_list):
         assert job(spark, data_dir("odd")).count() > 0
+
+
+def test_training_table_is_built_without_names_and_without_sorting(spark):
+    form_log = FT.form_log_from_results(golden_results(spark))
+    assert not {"opponent", "tournament"} & set(form_log.columns)
+    training = FT.training_table(form_log)
+    assert training.count() == len(GOLDEN_TRAINING)
+    assert "SortAggregate" not in training._jdf.queryExecution().toString()
