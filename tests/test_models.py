@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from pitchside.operators import outcome_model
@@ -149,6 +150,20 @@ def test_a_large_training_table_is_fitted_on_counts_of_all_its_rows(spark, monke
         assert tuple(a)[5:8] == pytest.approx(tuple(b)[5:8], abs=0.02)
 
 
+def test_rows_with_equal_features_are_scored_once(spark, monkeypatch):
+    rows = spark.range(3000).select("id", (F.col("id") % 3).cast("int").alias("result"), (F.col("id") % 30 - 15.0).alias(FEATURES[0]),
+                                    *[F.lit(1.0).alias(f) for f in FEATURES[1:]])
+    model = outcome_model.fit_outcome_model(rows, max_iter=2, max_depth=2)
+    seen, transform = [], GBTClassificationModel.transform
+    monkeypatch.setattr(GBTClassificationModel, "transform", lambda self, data: seen.append(data.count()) or transform(self, data))
+    # A feature may be missing: such rows are scored too.
+    asked = rows.withColumn(FEATURES[1], F.when(F.col("id") >= 30, 1.0))
+    scored = predict_proba(model, asked).collect()
+    assert seen == [60] * 3
+    assert sorted(r.id for r in scored) == list(range(3000))
+    assert all(abs(r.p_away + r.p_draw + r.p_home - 1) < 1e-9 for r in scored)
+
+
 def test_lift_compares_model_and_ratings_on_the_same_rows(spark):
     rows = [(2, 0.1, 0.2, 0.7, 2, 1600.0, 1500.0), (1, 0.3, 0.4, 0.3, 1, 1500.0, 1500.0), (0, 0.2, 0.2, 0.6, 2, 1450.0, 1500.0)]
     scored = spark.createDataFrame(rows, "result int, p_away double, p_draw double, p_home double, predicted int, "
