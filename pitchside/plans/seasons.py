@@ -14,7 +14,8 @@ from pitchside.sources.tables import read_table
 
 SEASON = 2026
 DRAWS = 40_000
-DRAWS_PER_TASK = 2_000
+DRAWS_PER_BLOCK = 2_000
+BLOCKS_PER_TASK = 4
 
 
 def points_so_far(played: DataFrame, season: int) -> DataFrame:
@@ -52,37 +53,44 @@ def run_project_season_standings(spark: SparkSession, base_dir: str) -> DataFram
 
 def _position_shares(seed: int):
     """Plays a pool's remaining fixtures many times and adds up each team's share of each final position."""
-    def play(key, teams, fixtures):
+    def play(pool, block, teams, fixtures):
         import zlib
 
         import numpy as np
         import pandas as pd
-        pool, block = (int(k) for k in key)
-        teams, fixtures = teams.sort_values("team"), fixtures.sort_values("fixture_id")
         n, at = len(teams), pd.Index(teams["team"])
-        points = np.repeat(teams["points"].to_numpy("int64")[:, None], DRAWS_PER_TASK, axis=1)
+        points = np.repeat(teams["points"].to_numpy("int64")[:, None], DRAWS_PER_BLOCK, axis=1)
         random = np.random.default_rng(zlib.crc32(f"{seed}|{pool}|{block}".encode()))
         sides = zip(at.get_indexer(fixtures["home_team"]), at.get_indexer(fixtures["away_team"]), fixtures["p_home"], fixtures["p_draw"])
         for home, away, p_home, p_draw in sides:
-            u = random.random(DRAWS_PER_TASK)
-            won, drawn = u < p_home, (u >= p_home) & (u < p_home + p_draw)
-            points[home] += 3 * won + drawn
-            points[away] += 3 * ~(won | drawn) + drawn
-        order = np.argsort(-points, axis=0, kind="stable")
-        ranked = np.take_along_axis(points, order, axis=0)
-        place = np.arange(n)[:, None]
-        new = np.vstack([np.ones((1, DRAWS_PER_TASK), bool), ranked[1:] != ranked[:-1]])
-        first = np.maximum.accumulate(np.where(new, place, 0), axis=0)
-        ends = np.vstack([new[1:], np.ones((1, DRAWS_PER_TASK), bool)])
-        last = np.minimum.accumulate(np.where(ends, place, n)[::-1], axis=0)[::-1]
-        # Teams level on points share their positions first..last: add where these begin, subtract behind their end.
-        begin, behind = (order * (n + 1) + first).ravel(), (order * (n + 1) + last + 1).ravel()
-        share = (1.0 / (last - first + 1)).ravel()
+            u = random.random(DRAWS_PER_BLOCK)
+            # A home win gives 3 and 0 points, a draw 1 and 1, any other outcome 0 and 3.
+            won, not_lost = (u < p_home).view(np.int8), (u < p_home + p_draw).view(np.int8)
+            points[home] += 2 * won + not_lost
+            points[away] += 3 - won - 2 * not_lost
+        # One number for each team of a draw, in order of its points and then its place in the list, sorts faster than an index.
+        ranked = np.ascontiguousarray((points.max() - points).T) * n + np.arange(n)
+        ranked.sort(axis=1)
+        behind_first, order = np.divmod(ranked, n)
+        new = np.ones(order.shape, bool)
+        new[:, 1:] = behind_first[:, 1:] != behind_first[:, :-1]
+        starts = np.flatnonzero(new)
+        level = np.diff(starts, append=new.size)
+        # Teams level on points share their positions: add where these begin, subtract behind their end.
+        begin = order.ravel() * (n + 1) + np.repeat(starts % n, level)
+        behind, share = begin + np.repeat(level, level), np.repeat(1.0 / level, level)
         spread = lambda w: (np.bincount(begin, w, n * (n + 1)) - np.bincount(behind, w, n * (n + 1))).reshape(n, n + 1).cumsum(axis=1)
-        team, position = np.nonzero(spread(np.ones_like(share))[:, :n] > 0.5)
+        team, position = np.nonzero(spread(None)[:, :n])
         return pd.DataFrame({"pool": pool, "team": teams["team"].to_numpy()[team], "position": position + 1,
                              "share": spread(share)[team, position]})
-    return play
+
+    def play_blocks(key, teams, fixtures):
+        import pandas as pd
+        pool, first = (int(k) for k in key)
+        teams, fixtures = teams.sort_values("team"), fixtures.sort_values("fixture_id")
+        return pd.concat([play(pool, block, teams, fixtures) for block in range(first, first + BLOCKS_PER_TASK)])
+
+    return play_blocks
 
 
 def final_positions(teams: DataFrame, remaining: DataFrame, seed: int = 42) -> DataFrame:
@@ -90,8 +98,9 @@ def final_positions(teams: DataFrame, remaining: DataFrame, seed: int = 42) -> D
 
     ``teams`` has pool, team and points so far, ``remaining`` the fixtures with p_home and p_draw. The fixtures are played
     ``DRAWS`` times, so the standard error of a chance is 0.0025 at most; positions that no outcome allows get no row. Draws
-    are dealt in blocks, so that a large pool is played by many tasks; the same rows always give the same result."""
-    blocks = F.explode(F.sequence(F.lit(1), F.lit(DRAWS // DRAWS_PER_TASK))).alias("block")
+    are dealt in blocks, a few to a task, so that a large pool is played by several tasks and small ones are not handed over
+    too often; the same rows always give the same result."""
+    blocks = F.explode(F.sequence(F.lit(1), F.lit(DRAWS // DRAWS_PER_BLOCK), F.lit(BLOCKS_PER_TASK))).alias("block")
     drawn = (teams.select("pool", "team", "points", blocks).groupBy("pool", "block")
              .cogroup(remaining.select("pool", "fixture_id", "home_team", "away_team", "p_home", "p_draw", blocks).groupBy("pool", "block"))
              .applyInPandas(_position_shares(seed), "pool int, team string, position int, share double"))

@@ -1,10 +1,12 @@
 import itertools
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pitchside.plans import calibration as C
+from pitchside.plans import seasons as S
 from pitchside.plans.seasons import final_positions
 
 TEAMS = "pool int, team string, points long"
@@ -45,6 +47,13 @@ def test_positions_equal_an_enumeration(spark):
         assert all(s == pytest.approx(1, abs=1e-9) for s in sums.values())
 
 
+def test_one_task_plays_several_blocks_of_draws():
+    teams = pd.DataFrame({"team": ["A", "B"], "points": [0, 1]})
+    fixtures = pd.DataFrame({"fixture_id": [1], "home_team": ["A"], "away_team": ["B"], "p_home": [0.5], "p_draw": [0.2]})
+    got = S._position_shares(42)((1, 1), teams, fixtures).groupby("team")["share"].sum()
+    assert got.to_dict() == pytest.approx(dict.fromkeys("AB", 4 * 2_000))
+
+
 def test_correction_mends_bold_probabilities(spark):
     # True chances are 0.5, 0.3 and 0.2 or the reverse; the made-up model says 0.8, 0.15 and 0.05.
     u = F.rand(5)
