@@ -150,6 +150,27 @@ def test_a_large_training_table_is_fitted_on_counts_of_all_its_rows(spark, monke
         assert tuple(a)[5:8] == pytest.approx(tuple(b)[5:8], abs=0.02)
 
 
+def test_trees_grown_together_are_those_of_mllib(spark, monkeypatch, tmp_path):
+    def number(i, below):
+        return F.pmod(F.xxhash64("id", F.lit(i)), F.lit(below)).cast("double")
+
+    rows = spark.range(20000).select(*[number(i, 12).alias(f) for i, f in enumerate(FEATURES)], number(9, 100).alias("noise"))
+    rows = rows.withColumn("result", F.expr(f"case when noise < 20 + 2 * {FEATURES[1]} then 1 when {FEATURES[0]} + {FEATURES[2]} > 11 then 2 else 0 end"))
+    settings = {"max_iter": 12, "max_depth": 3, "step_size": 0.2}
+    by_mllib = outcome_model.fit_outcome_model(rows, **settings)
+    monkeypatch.setattr(outcome_model.GBTClassifier, "fit", None)
+    grown = [outcome_model.fit_outcome_model(rows, count_from=1000, grow_from=1000, rows_per_partition=n, **settings) for n in (100_000, 5000)]
+    assert grown[0].stages[-1].getOrDefault("trees") == grown[1].stages[-1].getOrDefault("trees")
+    save_model(grown[1], str(tmp_path / "model"))
+    # A feature may be missing: such rows are scored too.
+    asked = (rows.withColumn(FEATURES[0], F.when(F.col("noise") != 7, F.col(FEATURES[0]))).limit(500)
+             .withColumn("id", F.monotonically_increasing_id()).localCheckpoint())
+    ours, theirs = (predict_proba(m, asked).orderBy("id").collect() for m in (load_model(str(tmp_path / "model")), by_mllib))
+    assert len(ours) == 500
+    for a, b in zip(ours, theirs):
+        assert (a.p_away, a.p_draw, a.p_home) == pytest.approx((b.p_away, b.p_draw, b.p_home), abs=1e-6)
+
+
 def test_rows_with_equal_features_are_scored_once(spark, monkeypatch):
     rows = spark.range(3000).select("id", (F.col("id") % 3).cast("int").alias("result"), (F.col("id") % 30 - 15.0).alias(FEATURES[0]),
                                     *[F.lit(1.0).alias(f) for f in FEATURES[1:]])
